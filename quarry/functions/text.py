@@ -53,7 +53,7 @@ def decimal_digit_class() -> str:
 
 
 @lru_cache(maxsize=1)
-def _digit_translation() -> tuple[str, str]:
+def digit_translation() -> tuple[str, str]:
     """Non-ASCII decimal digits and their ASCII values, for ``translate``."""
     src, dst = [], []
     for zero in _decimal_digit_zeros():
@@ -67,7 +67,7 @@ def _digit_translation() -> tuple[str, str]:
 
 def ascii_digits(col: Column) -> Column:
     """Rewrites decimal digits of any script as ASCII digits."""
-    src, dst = _digit_translation()
+    src, dst = digit_translation()
     return F.translate(col, src, dst)
 
 

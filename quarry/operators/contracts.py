@@ -196,3 +196,8 @@ def check_schema_drift(spark: SparkSession, files: Sequence[tuple[int, str]], ke
     first = schemas[0][1] if schemas else None
     rows = [(k, schema == first) for k, schema in schemas]
     return spark.createDataFrame(rows, f"{key} int, matches boolean")
+
+
+def schema_report(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """One row per column in order: ``position, column, inferred_type``."""
+    return spark.createDataFrame(schema_rows(df.schema), "position int, column string, inferred_type string")

@@ -29,6 +29,7 @@ from quarry.functions.logs import (
     line_parts,
 )
 from quarry.functions.text import logical_lines
+from quarry.operators.profile import approx_distinct
 
 PARSED_COLUMNS = ("ip", "timestamp", "method", "endpoint", "status_code")
 _PARTS = "_parts"
@@ -198,18 +199,11 @@ def uncovered_prefixes(records: DataFrame, lookup: DataFrame, key: str = "prefix
     return seen.join(dim, "prefix", "left_anti").orderBy("prefix")
 
 
-def unique_clients_by_country(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct client IPs per resolved country (HyperLogLog++).
-
-    ``rsd`` is the relative standard deviation of each estimate; 0.01 keeps
-    errors well inside 5%. Sketches merge map-side, so one huge country costs
-    one sketch per task, not one row per hit.
-    """
-    return (
-        resolved_records(enriched)
-        .groupBy("country")
-        .agg(F.approx_count_distinct("ip", rsd).cast("double").alias("clients_estimate"))
-    )
+def unique_clients_by_country(enriched: DataFrame) -> DataFrame:
+    """Estimated distinct client IPs per resolved country (HLL sketches,
+    about 0.8% relative standard error). Sketches merge map-side, so one huge
+    country costs one sketch per task, not one row per hit."""
+    return resolved_records(enriched).groupBy("country").agg(approx_distinct(F.col("ip")).alias("clients_estimate"))
 
 
 def enrich_all_lines(records: DataFrame, lookup: DataFrame, key: str = "prefix", value: str = "country") -> DataFrame:

@@ -74,12 +74,22 @@ def null_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     ).orderBy(F.col("null_count").desc(), F.col("column").asc())
 
 
-def approx_distinct_profile(df: DataFrame, cols: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """``column, distinct_estimate``: HyperLogLog++ estimates of distinct
-    non-null values per column, in one scan with mergeable sketches.
-    ``rsd`` 0.01 keeps each estimate well within 5% of the exact count."""
+def approx_distinct(col: Column, lg_k: int = 14) -> Column:
+    """Estimated number of distinct non-null values of ``col``.
+
+    A DataSketches HLL sketch over a 64-bit hash of each value: any column
+    type works, sketches merge across tasks, and the sketch travels as one
+    compact binary buffer. ``lg_k`` 14 gives a relative standard error near
+    0.8%, so estimates stay well within 5% of the exact count.
+    """
+    hashed = F.when(col.isNotNull(), F.xxhash64(col))
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, lg_k)), F.lit(0)).cast("double")
+
+
+def approx_distinct_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """``column, distinct_estimate`` for every column, in one scan."""
     names = list(cols or df.columns)
-    wide = df.agg(*[F.approx_count_distinct(F.col(_quoted(n)), rsd).alias(f"{n}__d") for n in names])
+    wide = df.agg(*[approx_distinct(F.col(_quoted(n))).alias(f"{n}__d") for n in names])
     terms = ", ".join(f"'{n}', {_quoted(n + '__d')}" for n in names)
     long = wide.select(F.expr(f"stack({len(names)}, {terms}) as (column, distinct_estimate)"))
     return long.select("column", F.col("distinct_estimate").cast("double").alias("distinct_estimate"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.logs import FAULT_KINDS, IPV4, PREFIX24
+from quarry.sources.workspace import checkpointed
 
 # Well-formed timestamp text, safe to reuse inside a fault line.
 _SAFE_TIME = r"\A[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\z"
@@ -53,7 +54,7 @@ def dense_ids(df: DataFrame, order: Sequence[str], name: str = "id") -> DataFram
     row per partition, summed by a window over that tiny table), and a row's
     id is its partition's offset plus its position inside the partition.
     """
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    ordered = checkpointed(df.orderBy(*order))
     located = ordered.select(
         "*",
         F.spark_partition_id().alias("_pid"),
@@ -241,7 +242,7 @@ def synthesize_access_log(
     four carry a referer and agent. Faults are then injected with exact
     quotas (``inject_log_faults``).
     """
-    prefixes = _weighted_prefixes(spark, lookup, key, weights).checkpoint(eager=True)
+    prefixes = checkpointed(_weighted_prefixes(spark, lookup, key, weights))
     sizes = prefixes.agg(F.sum("w").alias("weight"), F.count(F.lit(1)).alias("n")).first()
     if not sizes.n:
         raise ValueError("the lookup holds no well-formed prefix with a positive weight")

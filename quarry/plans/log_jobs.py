@@ -15,7 +15,7 @@ from quarry.operators.contracts import audit_lookup
 from quarry.plans import log_report
 from quarry.sources.catalog import read_named
 from quarry.sources.files import read_log_lines
-from quarry.sources.workspace import fresh_folder
+from quarry.sources.workspace import checkpointed, fresh_folder
 from quarry.streaming import logs as streaming
 
 TOP_N = 10
@@ -122,7 +122,7 @@ def expected_log_mix(total: int) -> dict[str, int]:
 def check_log_mix(spark: SparkSession, root: str) -> DataFrame:
     """The log's label mix against the generated-log expectation (report only;
     ``quarry.operators.contracts.require_passed`` turns failures into errors)."""
-    records = _records(spark, root).checkpoint(eager=True)
+    records = checkpointed(_records(spark, root))
     total = records.count()
     return logs.check_log_mix(records, total, expected_log_mix(total))
 

@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quarry.operators import logs
+from quarry.sources.workspace import checkpointed
 
 
 def country_summary(lines: DataFrame, lookup: DataFrame, col: str = "line") -> DataFrame:
     """The one-pass ``log_summary`` of raw lines, checkpointed to the shared
     checkpoint folder so later steps neither recompute nor lose it."""
-    return logs.log_summary(logs.log_records(lines, col), lookup).checkpoint(eager=True)
+    return checkpointed(logs.log_summary(logs.log_records(lines, col), lookup))
 
 
 def country_report(lines: DataFrame, lookup: DataFrame, output_path: str, n: int = 10, col: str = "line") -> DataFrame:

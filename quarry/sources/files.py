@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -96,30 +97,43 @@ def _bare_path(col: Column) -> Column:
 
 
 def missing_paths(spark: SparkSession, paths: Sequence[str]) -> list[str]:
-    """The listed paths that do not exist.
+    """The listed paths (files or folders) that do not exist.
 
-    Each parent folder is listed once by Spark's file index (file contents are
-    never read), instead of probing every file from the driver.
+    Each parent folder is listed once, recursively, by Spark's file index
+    (file contents are never read); a path exists when it is a listed file or
+    a folder above one. Zero-byte files are invisible to the file index and
+    count as missing.
     """
+    if not paths:
+        return []
     parents = sorted({p.rstrip("/").rsplit("/", 1)[0] for p in paths})
-    listings = []
+    listed = None
     for parent in parents:
         try:
-            listings.append(spark.read.format("binaryFile").load(parent).select(_bare_path(F.col("path")).alias("bare")))
-        except Exception as err:  # a missing parent folder: all its files are missing
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            files = (
+                spark.read.format("binaryFile")
+                .option("recursiveFileLookup", "true")
+                .load(parent)
+                .select(_bare_path(F.col("path")).alias("file"))
+            )
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
                 raise
-    if not paths:
-        return []
+            continue
+        listed = files if listed is None else listed.unionByName(files)
+    if listed is None:
+        return list(paths)
+    # Every listed file together with each folder above it.
+    steps = F.split(F.col("file"), "/")
+    ancestors = listed.select(
+        F.explode(
+            F.transform(F.sequence(F.lit(2), F.size(steps)), lambda i: F.array_join(F.slice(steps, 1, i), "/"))
+        ).alias("bare")
+    ).distinct()
     wanted = spark.createDataFrame([(p,) for p in paths], "given string").withColumn(
-        "bare", _bare_path(F.col("given"))
+        "bare", F.regexp_replace(_bare_path(F.col("given")), "/+$", "")
     )
-    found: set[str] = set()
-    if listings:
-        listed = listings[0]
-        for extra in listings[1:]:
-            listed = listed.unionByName(extra)
-        found = {r.given for r in wanted.join(listed, "bare", "left_semi").collect()}
+    found = {r.given for r in wanted.join(ancestors, "bare", "left_semi").collect()}
     return [p for p in paths if p not in found]
 
 

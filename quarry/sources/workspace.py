@@ -8,21 +8,39 @@ no job ever replaces data it did not write.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; fails when none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder.
+
+    When none is configured, a local-mode session (one machine, so a local
+    folder is shared by every task) gets a new private temporary folder as
+    its checkpoint folder; any other session fails, asking for the setting.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder every executor can reach before running jobs that write"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder every executor can reach before running jobs that write"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below the shared root for one run of ``name``."""
     return f"{shared_root(spark)}/quarry-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` evaluated once and saved to the shared checkpoint folder, with
+    its lineage cut: later actions read the saved rows, and a lost executor
+    costs a re-read, not a recomputation."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
