@@ -33,7 +33,17 @@ CSV_OPTIONS = {
     "timestampFormat": TIMESTAMP_FORMAT,
     "timestampNTZFormat": TIMESTAMP_FORMAT,
 }
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
+# On read, an unquoted empty field is null and a quoted one the empty string.
+# Spark compares every unquoted field text with nullValue, so nullValue must
+# be text no real value has: a single private-use code point. The parser
+# substitutes it for unquoted empty fields only.
+NULL_MARKER = "\ue000"
+CSV_READ_OPTIONS = {
+    **{k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"},
+    "nullValue": NULL_MARKER,
+    "multiLine": "true",
+    "mode": "FAILFAST",
+}
 JSON_OPTIONS = {
     "timestampFormat": TIMESTAMP_FORMAT,
     "timestampNTZFormat": TIMESTAMP_FORMAT,

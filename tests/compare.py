@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 
 
@@ -21,3 +23,11 @@ def assert_same(spark_df, duck_rel) -> None:
     got, expected = rows(spark_df.collect()), rows(duck_rel.fetchall())
     assert len(got) == len(expected)
     assert got == expected
+
+
+def plan_of(df) -> str:
+    """The formatted physical plan, as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
