@@ -90,47 +90,61 @@ def _unquote(quoted: Column) -> Column:
     return F.substr(quoted, F.lit(2), F.length(quoted) - 2)
 
 
-def fields_from_parts(parts: Column, line: Column) -> Column:
-    """Struct of every log field and the label, from ``line_parts``."""
+def shape_fields(parts: Column) -> list[Column]:
+    """The nine shape groups of ``line_parts`` as named columns (null when the
+    line lacks the shape), plus the ``shaped`` flag."""
     shaped = F.size(parts) == _GROUPS + 1
-    ip, ident, user, time, request, status, nbytes, referer_q, agent_q = (
-        F.when(shaped, parts.getItem(i)) for i in range(1, _GROUPS + 1)
-    )
-
-    status_ok = status.rlike(_status_literal())
-    negative = status.startswith("-")
+    names = ("ip", "ident", "user", "timestamp", "request", "status", "bytes", "_referer_q", "_agent_q")
+    return [F.coalesce(shaped, F.lit(False)).alias("_shaped")] + [
+        F.when(shaped, parts.getItem(i + 1)).alias(name) for i, name in enumerate(names)
+    ]
+
+
+def field_checks() -> list[Column]:
+    """Each field test as its own column, so every pattern runs once per line:
+    ``_ipv4``, ``_numeric``, ``_magnitude`` (status digits without sign,
+    underscores or leading zeros, in ASCII), ``_negative`` and ``_request_ok``."""
+    status = F.col("status")
+    numeric = status.rlike(_status_literal())
     digits = ascii_digits(F.regexp_replace(status, r"[+_\-]", ""))
-    magnitude = F.regexp_replace(digits, r"\A0+(?=[0-9])", "")
-    in_range = (~negative) & (F.length(magnitude) == 3) & magnitude.between("100", "599")
-    request_ok = request.rlike(_request_shape())
-
-    label = (
-        F.when(line.isNull() | ~shaped, F.lit(MISSING_FIELD))
-        .when(~ip.rlike(IPV4), F.lit(INVALID_IPV4))
-        .when(~status_ok, F.lit(NON_NUMERIC_STATUS))
+    return [
+        F.col("ip").rlike(IPV4).alias("_ipv4"),
+        numeric.alias("_numeric"),
+        F.when(numeric, F.regexp_replace(digits, r"\A0+(?=[0-9])", "")).alias("_magnitude"),
+        status.startswith("-").alias("_negative"),
+        F.col("request").rlike(_request_shape()).alias("_request_ok"),
+    ]
+
+
+def label_of_checks() -> Column:
+    """The first failing test, from the ``field_checks`` columns."""
+    magnitude = F.col("_magnitude")
+    in_range = (~F.col("_negative")) & (F.length(magnitude) == 3) & magnitude.between("100", "599")
+    return (
+        F.when(~F.col("_shaped"), F.lit(MISSING_FIELD))
+        .when(~F.col("_ipv4"), F.lit(INVALID_IPV4))
+        .when(~F.col("_numeric"), F.lit(NON_NUMERIC_STATUS))
         .when(~in_range, F.lit(STATUS_OUT_OF_RANGE))
-        .when(~request_ok, F.lit(MALFORMED_REQUEST))
+        .when(~F.col("_request_ok"), F.lit(MALFORMED_REQUEST))
         .otherwise(F.lit(VALID))
     )
-    valid = label == VALID
-    request_words = F.split(request, WS + "+", -1)
+
+
+def values_of_label() -> list[Column]:
+    """Values that depend on the label: tail fields, method, endpoint, the
+    status as an int and the /24 prefix of a valid address."""
+    valid = F.col("label") == VALID
+    referer_q, agent_q = F.col("_referer_q"), F.col("_agent_q")
     tail = (F.length(referer_q) >= 2) & (F.length(agent_q) >= 2)
-    return F.struct(
-        label.alias("label"),
-        ip.alias("ip"),
-        ident.alias("ident"),
-        user.alias("user"),
-        time.alias("timestamp"),
-        request.alias("request"),
-        status.alias("status"),
-        nbytes.alias("bytes"),
+    request = F.col("request")
+    return [
         F.when(tail, _unquote(referer_q)).alias("referer"),
         F.when(tail, _unquote(agent_q)).alias("agent"),
-        F.when(valid, request_words.getItem(0)).alias("method"),
-        F.when(valid, request_words.getItem(1)).alias("endpoint"),
-        F.when(valid, magnitude.cast("int")).alias("status_code"),
-        F.when(shaped & ip.rlike(IPV4), F.substring_index(ip, ".", 3)).alias("prefix"),
-    )
+        F.when(valid, F.regexp_extract(request, r"\A([A-Z]+)", 1)).alias("method"),
+        F.when(valid, F.regexp_extract(request, rf"\A[A-Z]+{WS}+({NON_WS}+)", 1)).alias("endpoint"),
+        F.when(valid, F.col("_magnitude").cast("int")).alias("status_code"),
+        F.when(F.col("_shaped") & F.col("_ipv4"), F.substring_index(F.col("ip"), ".", 3)).alias("prefix"),
+    ]
 
 
 def ip_prefix(ip: Column) -> Column:

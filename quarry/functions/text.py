@@ -66,9 +66,10 @@ def digit_translation() -> tuple[str, str]:
 
 
 def ascii_digits(col: Column) -> Column:
-    """Rewrites decimal digits of any script as ASCII digits."""
+    """Rewrites decimal digits of any script as ASCII digits (text that is
+    already ASCII skips the translation table)."""
     src, dst = digit_translation()
-    return F.translate(col, src, dst)
+    return F.when(col.rlike(r"\A[\x00-\x7F]*\z"), col).otherwise(F.translate(col, src, dst))
 
 
 def trim_whitespace(col: Column) -> Column:
@@ -81,7 +82,12 @@ def logical_lines(col: Column) -> Column:
 
     One trailing line break adds no line; an empty record is one empty line;
     a null record is one null line, so every record yields at least one row.
+    Every break is first rewritten as LF in one pass (``regexp_replace`` keeps
+    its compiled pattern), so the split is on one plain character, which
+    Spark's ``split`` handles without compiling a pattern per row.
     """
-    body = F.regexp_replace(col, LINE_BREAK + r"\z", "")
-    parts = F.split(body, LINE_BREAK, -1)
-    return F.when(col.isNull(), F.array(F.lit(None).cast("string"))).otherwise(parts)
+    body = F.regexp_replace(col, LINE_BREAK, "\n")
+    parts = F.split(body, "\n", -1)
+    # A final break ends the last line rather than starting a new one.
+    lines = F.when(body.endswith("\n"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+    return F.when(col.isNull(), F.array(F.lit(None).cast("string"))).otherwise(lines)

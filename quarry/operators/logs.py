@@ -24,16 +24,18 @@ from quarry.functions.logs import (
     LABELS,
     MISSING_FIELD,
     VALID,
-    fields_from_parts,
+    field_checks,
     ip_prefix,
+    label_of_checks,
     line_parts,
+    shape_fields,
+    values_of_label,
 )
 from quarry.functions.text import logical_lines
 from quarry.operators.profile import approx_distinct
 
 PARSED_COLUMNS = ("ip", "timestamp", "method", "endpoint", "status_code")
 _PARTS = "_parts"
-_LOG = "_log"
 
 
 def _carried(df: DataFrame, col: str) -> list[str]:
@@ -49,18 +51,26 @@ def split_logical_lines(df: DataFrame, col: str = "line") -> DataFrame:
     return df.select(*_carried(df, col), F.posexplode(logical_lines(F.col(col))).alias("seq", col))
 
 
+RECORD_COLUMNS = (
+    "label", "ip", "ident", "user", "timestamp", "request", "status", "bytes", "referer", "agent",
+    "method", "endpoint", "status_code", "prefix",
+)
+
+
 def log_records(df: DataFrame, col: str = "line") -> DataFrame:
     """Every logical line with its label and all parsed fields.
 
-    Splitting and the one regular-expression pass run inside a single
-    generator, so a later filter on the label cannot make Catalyst repeat the
-    expensive match: only cheap field access sits above the generator.
+    Splitting and the one whole-line regular-expression pass run inside a
+    single generator, so a later filter on the label cannot make Catalyst
+    repeat the expensive match. The field tests then run once each, in their
+    own projection, and the label and derived values read their results.
     Columns: the carried ones, ``seq``, ``col``, then label, ip, ident, user,
     timestamp, request, status, bytes, referer, agent, method, endpoint,
     status_code and prefix (the /24 key when the ip is a valid dotted quad).
     """
+    carried = _carried(df, col)
     exploded = df.select(
-        *_carried(df, col),
+        *carried,
         F.inline(
             F.transform(
                 logical_lines(F.col(col)),
@@ -68,10 +78,10 @@ def log_records(df: DataFrame, col: str = "line") -> DataFrame:
             )
         ),
     )
-    parsed = exploded.select(
-        *_carried(df, col), "seq", col, fields_from_parts(F.col(_PARTS), F.col(col)).alias(_LOG)
-    )
-    return parsed.select(*_carried(df, col), "seq", col, f"{_LOG}.*")
+    fields = exploded.select(*carried, "seq", col, *shape_fields(F.col(_PARTS)))
+    checked = fields.select("*", *field_checks())
+    labelled = checked.select("*", label_of_checks().alias("label"))
+    return labelled.select("*", *values_of_label()).select(*carried, "seq", col, *RECORD_COLUMNS)
 
 
 def classify_log_lines(df: DataFrame, col: str = "line") -> DataFrame:

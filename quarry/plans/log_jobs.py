@@ -14,7 +14,7 @@ from quarry.operators import logs, synth
 from quarry.operators.contracts import audit_lookup
 from quarry.plans import log_report
 from quarry.sources.catalog import read_named
-from quarry.sources.files import read_log_lines
+from quarry.sources.files import read_log_lines, spread_over_cores
 from quarry.sources.workspace import checkpointed, fresh_folder
 from quarry.streaming import logs as streaming
 
@@ -25,7 +25,7 @@ SYNTH_SEED = 42
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_named(spark, root, "access_log")
+    return spread_over_cores(read_named(spark, root, "access_log"))
 
 
 def _lookup(spark: SparkSession, root: str) -> DataFrame:
