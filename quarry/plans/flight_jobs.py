@@ -24,7 +24,7 @@ from quarry.operators.contracts import (
 from quarry.plans import screening, storage
 from quarry.plans.flight_schema import CANONICAL_FLIGHTS_SCHEMA
 from quarry.sources.catalog import read_named
-from quarry.sources.files import FORMATS
+from quarry.sources.files import FORMATS, spread_over_cores
 from quarry.sources.sinks import materialize, write_table
 from quarry.sources.workspace import fresh_folder
 
@@ -155,7 +155,7 @@ def _checked_canonical(spark: SparkSession, root: str) -> DataFrame:
 def store_copies(spark: SparkSession, df: DataFrame, folder: str) -> None:
     """Writes one copy of ``df`` per format below ``folder``, computing ``df``
     once for all four writes."""
-    with materialize(df) as kept:
+    with materialize(spread_over_cores(df)) as kept:
         for fmt in FORMATS:
             write_table(kept, fmt, f"{folder}/{fmt}")
 

@@ -164,6 +164,10 @@ def synthetic_load_test(spark: SparkSession, root: str) -> DataFrame:
     return log_report.country_report(read_log_lines(spark, f"{out}/log"), _lookup(spark, root), f"{out}/report", TOP_N)
 
 
+def _slots(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def _run_stream(start, output: str, spark: SparkSession) -> DataFrame:
     query = start()
     query.awaitTermination()
@@ -175,7 +179,7 @@ def stream_country_counts(spark: SparkSession, root: str) -> DataFrame:
     work = fresh_folder(spark, "stream_country_counts")
     return _run_stream(
         lambda: streaming.stream_country_counts(
-            spark, root, _lookup(spark, root), f"{work}/out", f"{work}/checkpoint", pattern=_LOG_FILES
+            spark, root, _lookup(spark, root), f"{work}/out", f"{work}/checkpoint", pattern=_LOG_FILES, spread_to=_slots(spark)
         ),
         f"{work}/out",
         spark,
@@ -186,7 +190,7 @@ def stream_label_counts(spark: SparkSession, root: str) -> DataFrame:
     """Label counts kept current by a stream over the log files."""
     work = fresh_folder(spark, "stream_label_counts")
     return _run_stream(
-        lambda: streaming.stream_label_counts(spark, root, f"{work}/out", f"{work}/checkpoint", pattern=_LOG_FILES),
+        lambda: streaming.stream_label_counts(spark, root, f"{work}/out", f"{work}/checkpoint", pattern=_LOG_FILES, spread_to=_slots(spark)),
         f"{work}/out",
         spark,
     )
@@ -196,7 +200,7 @@ def stream_parsed_log(spark: SparkSession, root: str) -> DataFrame:
     """Parsed records appended exactly once by a stream over the log files."""
     work = fresh_folder(spark, "stream_parsed_log")
     return _run_stream(
-        lambda: streaming.stream_parsed_log(spark, root, f"{work}/out", f"{work}/checkpoint", pattern=_LOG_FILES),
+        lambda: streaming.stream_parsed_log(spark, root, f"{work}/out", f"{work}/checkpoint", pattern=_LOG_FILES, spread_to=_slots(spark)),
         f"{work}/out",
         spark,
     )

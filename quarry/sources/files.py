@@ -61,9 +61,14 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """CSV with a header and a pinned schema bound by position."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
+    """CSV with a header and a pinned schema bound by position.
+
+    ``multiline`` allows line breaks inside quoted values, at the price of
+    reading each file in one task; turn it off for splittable reads of data
+    known to hold no such values.
+    """
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("multiLine", multiline).csv(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -81,16 +86,19 @@ def read_orc(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.orc(path)
 
 
-def read_table(spark: SparkSession, fmt: str, path: str, schema: StructType | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession, fmt: str, path: str, schema: StructType | None = None, multiline: bool = True
+) -> DataFrame:
     """Reads one stored copy. Text formats need ``schema``; columnar formats
-    use the stored one. An unknown format raises ``ValueError``."""
+    use the stored one (``multiline`` as in ``read_csv``). An unknown format
+    raises ``ValueError``."""
     fmt = fmt.lower()
     if fmt not in FORMATS:
         raise ValueError(f"unknown format {fmt!r}; expected one of {', '.join(FORMATS)}")
     if fmt in ("csv", "json") and schema is None:
         raise ValueError(f"{fmt} copies need a schema")
     if fmt == "csv":
-        return read_csv(spark, path, schema)
+        return read_csv(spark, path, schema, multiline)
     if fmt == "json":
         return read_json(spark, path, schema)
     if fmt == "parquet":

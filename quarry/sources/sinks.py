@@ -12,6 +12,7 @@ from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quarry.sources.files import CSV_OPTIONS, FORMATS, JSON_OPTIONS
 
@@ -67,18 +68,35 @@ def write_coalesced(df: DataFrame, path: str, n: int = 2) -> None:
 
 
 def write_partitioned(
-    df: DataFrame, path: str, by: Sequence[str] = ("Year", "Month"), max_records_per_file: int = 0
+    df: DataFrame, path: str, by: Sequence[str] = ("Year", "Month"), rows_per_file: int = 5_000_000
 ) -> None:
-    """One folder per value of ``by``; a folder may hold several files.
-
-    No shuffle: each task writes its own rows into the folders they belong
-    to, so one large key never funnels through a single task. A positive
-    ``max_records_per_file`` caps file size for very large folders.
+    """One folder per value of ``by``, with files of about ``rows_per_file`` rows.
+
+    Rows are counted per folder first (one small aggregate). A folder with
+    ``n`` rows is then split into ``ceil(n / rows_per_file)`` buckets by a
+    hash of the whole row, and the shuffle clusters rows by folder and
+    bucket. Each folder therefore gets a few full files instead of one file
+    per task, and a folder holding a third of the table is written by many
+    tasks, not one. The hash is deterministic, so a retried task writes the
+    same rows. The per-folder counts are one row per folder.
     """
-    writer = df.write.mode("overwrite").partitionBy(*by)
-    if max_records_per_file > 0:
-        writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    writer.parquet(path)
+    keys = [F.col(f"`{c}`") for c in by]
+    sizes = df.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).alias("__buckets"))
+    sizes = sizes.select(*[F.col(f"`{c}`").alias(f"__k_{i}") for i, c in enumerate(by)], "__buckets")
+    match = None
+    for i, c in enumerate(by):
+        cond = df[c].eqNullSafe(sizes[f"__k_{i}"])
+        match = cond if match is None else match & cond
+    bucketed = df.join(sizes, match, "left").withColumn(
+        "__bucket", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.col("__buckets"))
+    )
+    # One shuffle partition per bucket; an explicit count is kept as is by
+    # adaptive execution, which would otherwise merge a hot folder's buckets.
+    total = sizes.agg(F.sum("__buckets")).first()[0] or 1
+    clustered = bucketed.repartition(int(total), *keys, F.col("__bucket")).select(
+        *[F.col(f"`{c}`") for c in df.columns]
+    )
+    clustered.write.mode("overwrite").partitionBy(*by).parquet(path)
 
 
 @contextmanager

@@ -28,16 +28,25 @@ ACCESS_LOG_SCHEMA = "file_name string, line_no bigint, line string"
 
 
 def read_log_stream(
-    spark: SparkSession, source: str, max_files_per_trigger: int | None = None, pattern: str | None = None
+    spark: SparkSession,
+    source: str,
+    max_files_per_trigger: int | None = None,
+    pattern: str | None = None,
+    spread_to: int | None = None,
 ) -> DataFrame:
     """Parquet log files (``file_name, line_no, line``) arriving in the folder
-    ``source``; ``pattern`` (a file-name glob) narrows which files count."""
+    ``source``; ``pattern`` (a file-name glob) narrows which files count.
+
+    ``spread_to`` deals each micro-batch round-robin over that many tasks
+    before parsing, for sources that deliver few large files per batch.
+    """
     reader = spark.readStream.schema(ACCESS_LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    return reader.parquet(source)
+    lines = reader.parquet(source)
+    return lines.repartition(spread_to) if spread_to else lines
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -62,9 +71,10 @@ def stream_country_counts(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     pattern: str | None = None,
+    spread_to: int | None = None,
 ) -> StreamingQuery:
     """Keeps ``country, access_count`` at ``output`` current as lines arrive."""
-    records = logs.log_records(read_log_stream(spark, source, max_files_per_trigger, pattern))
+    records = logs.log_records(read_log_stream(spark, source, max_files_per_trigger, pattern, spread_to))
     enriched = logs.enrich_with_country(logs.valid_records(records).select(*logs.PARSED_COLUMNS), lookup)
     counts = logs.count_by_country(enriched)
     writer = counts.writeStream.outputMode("complete").foreachBatch(_replace_with(output))
@@ -94,9 +104,10 @@ def stream_label_counts(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     pattern: str | None = None,
+    spread_to: int | None = None,
 ) -> StreamingQuery:
     """Keeps the six-row ``label, lines, share`` table at ``output`` current."""
-    records = logs.log_records(read_log_stream(spark, source, max_files_per_trigger, pattern))
+    records = logs.log_records(read_log_stream(spark, source, max_files_per_trigger, pattern, spread_to))
     counts = records.groupBy("label").agg(F.count(F.lit(1)).alias("lines"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -114,11 +125,12 @@ def stream_parsed_log(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     pattern: str | None = None,
+    spread_to: int | None = None,
 ) -> StreamingQuery:
     """Appends ``file_name, line_no`` and the parsed record of every valid line
     to the Parquet table at ``output``, exactly once across restarts."""
     parsed = logs.parse_access_log(
-        read_log_stream(spark, source, max_files_per_trigger, pattern), keep=("file_name", "line_no")
+        read_log_stream(spark, source, max_files_per_trigger, pattern, spread_to), keep=("file_name", "line_no")
     )
     writer = parsed.writeStream.outputMode("append").format("parquet").option("path", output)
     return _start(writer, checkpoint, available_now)

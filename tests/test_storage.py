@@ -157,3 +157,18 @@ def test_materialize_releases(spark, flights):
     with sinks.materialize(flights) as kept:
         assert kept.is_cached
     assert not kept.is_cached
+
+
+def test_partitioned_write_splits_a_hot_folder(spark, folder):
+    # Made-up skewed table: month 1 holds 90% of the rows; one row has no month.
+    df = spark.range(10000).select(
+        F.when(F.col("id") % 10 == 0, (F.col("id") % 30 / 10 + 2).cast("int")).otherwise(1).alias("Month"),
+        F.col("id"),
+    ).union(spark.createDataFrame([(None, -1)], "Month int, id long"))
+    sinks.write_partitioned(df, folder, ("Month",), rows_per_file=1000)
+    hot = _walk(os.path.join(folder, "Month=1"))
+    assert 5 <= len(hot) <= 9
+    for month in (2, 3, 4):
+        assert len(_walk(os.path.join(folder, f"Month={month}"))) == 1
+    back = spark.read.parquet(folder).select("Month", "id")
+    assert storage.same_rows(back, df).first().same
