@@ -1,4 +1,4 @@
-"""Column expressions that parse and judge Common/Combined Log Format lines.
+"""Column expressions that parse and label Common/Combined Log Format lines.
 
 A line is ``ip ident user [time] "request" status bytes``, optionally followed
 by exactly two quoted strings (referer and agent). Each logical line gets one

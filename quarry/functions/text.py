@@ -1,6 +1,6 @@
 """Character classes and text helpers shared by the log expressions.
 
-Access logs are judged by Python's notion of text: ``str.isspace`` decides what
+Access logs are read by Python's notion of text: ``str.isspace`` decides what
 separates fields and ``str.splitlines`` decides where one logical line ends.
 These constants restate those sets for Java regular expressions, so the whole
 parse runs inside the JVM as built-in Spark expressions.

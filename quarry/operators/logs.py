@@ -286,14 +286,17 @@ def report_from_summary(summary: DataFrame, n: int = 10) -> DataFrame:
     return top.unionByName(tail)
 
 
-def check_log_mix(records: DataFrame, expected_total: int, expected: Mapping[str, int]) -> DataFrame:
-    """Compares a log's label mix with an expected one.
+def check_label_mix(counts: DataFrame, expected_total: int, expected: Mapping[str, int]) -> DataFrame:
+    """Compares a ``label_counts`` table with an expected mix.
 
     Rows ``check, expected, actual, passed``: ``total``, one per label (absent
     labels expect 0) and ``fault_kinds_present`` (expects all four fault kinds
     to occur at least once).
     """
-    counted = records.agg(F.count(F.lit(1)).alias("total"), *_label_count_columns())
+    def lines_of(label: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("label") == label, F.col("lines"))), F.lit(0))
+
+    wide = counts.agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("total"), *[lines_of(lab).alias(lab) for lab in LABELS])
     present = sum((F.when(F.col(k) > 0, 1).otherwise(0) for k in FAULT_KINDS), F.lit(0))
     checks = [("total", expected_total, F.col("total"))]
     checks += [(lab, int(expected.get(lab, 0)), F.col(lab)) for lab in LABELS]
@@ -308,4 +311,9 @@ def check_log_mix(records: DataFrame, expected_total: int, expected: Mapping[str
             for name, exp, act in checks
         ]
     )
-    return counted.select(F.inline(rows)).withColumn("passed", F.col("expected") == F.col("actual"))
+    return wide.select(F.inline(rows)).withColumn("passed", F.col("expected") == F.col("actual"))
+
+
+def check_log_mix(records: DataFrame, expected_total: int, expected: Mapping[str, int]) -> DataFrame:
+    """``check_label_mix`` of the records' label counts."""
+    return check_label_mix(label_counts(records), expected_total, expected)

@@ -35,18 +35,6 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _stack(df: DataFrame, names: Sequence[str], value_cols: Sequence[str], label: str = "column") -> DataFrame:
-    """Turns one wide row of per-column values into one row per column.
-
-    ``value_cols`` are suffixes: column ``c`` contributes ``c__<suffix>``.
-    """
-    terms = ", ".join(
-        ", ".join([f"'{n}'"] + [_quoted(f"{n}__{v}") for v in value_cols]) for n in names
-    )
-    out = ", ".join([label] + list(value_cols))
-    return df.select(F.expr(f"stack({len(names)}, {terms}) as ({out})"))
-
-
 def rounded_percentage(part: str, whole: str, digits: int = 4) -> Column:
     """100 * part / whole rounded half up to ``digits`` decimals, for count
     columns ``part`` and ``whole``. Exact integer arithmetic, so no binary

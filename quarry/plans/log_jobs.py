@@ -8,6 +8,7 @@ write use a fresh folder below the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.functions.logs import PREFIX24, VALID
 from quarry.operators import logs, synth
@@ -122,9 +123,9 @@ def expected_log_mix(total: int) -> dict[str, int]:
 def check_log_mix(spark: SparkSession, root: str) -> DataFrame:
     """The log's label mix against the generated-log expectation (report only;
     ``quarry.operators.contracts.require_passed`` turns failures into errors)."""
-    records = checkpointed(_records(spark, root))
-    total = records.count()
-    return logs.check_log_mix(records, total, expected_log_mix(total))
+    counts = checkpointed(logs.label_counts(_records(spark, root)))
+    total = counts.agg(F.sum("lines")).first()[0] or 0
+    return logs.check_label_mix(counts, total, expected_log_mix(total))
 
 
 def _valid_fields(spark: SparkSession, root: str) -> DataFrame:

@@ -50,7 +50,7 @@ fields AS (
            regexp_extract(line, '{_SHAPE}', 9) AS agent_q
     FROM logical
 ),
-judged AS (
+labelled AS (
     SELECT *,
            CASE WHEN NOT shaped THEN 'missing_field'
                 WHEN NOT regexp_matches(ip, '{_IPV4}') THEN 'invalid_ipv4'
@@ -74,7 +74,7 @@ records AS (
            regexp_extract(request, '^[A-Z]+{_WS}+({_NWS}+)', 1) AS endpoint,
            CAST(magnitude AS INTEGER) AS status_code,
            regexp_extract(ip, '^(.*)\\.', 1) AS prefix
-    FROM judged WHERE label = 'valid'
+    FROM labelled WHERE label = 'valid'
 ),
 enriched AS (
     SELECT r.*, p.country FROM records r LEFT JOIN ip_prefixes p ON p.prefix = r.prefix
@@ -84,7 +84,7 @@ _LABELS = """
 labels(label, ord) AS (VALUES ('valid', 1), ('missing_field', 2), ('invalid_ipv4', 3),
     ('non_numeric_status', 4), ('status_out_of_range', 5), ('malformed_request', 6))"""
 
-LINE_LABELS = f"WITH {_LOGICAL}\nSELECT file_name, line_no, CAST(seq AS INTEGER) AS seq, line, label FROM judged"
+LINE_LABELS = f"WITH {_LOGICAL}\nSELECT file_name, line_no, CAST(seq AS INTEGER) AS seq, line, label FROM labelled"
 
 PARSED_RECORDS = f'WITH {_LOGICAL}\nSELECT ip, "timestamp", method, endpoint, status_code FROM records'
 
@@ -92,11 +92,11 @@ PARSED_RECORDS_WITH_SOURCE = (
     f'WITH {_LOGICAL}\nSELECT file_name, line_no, ip, "timestamp", method, endpoint, status_code FROM records'
 )
 
-REJECTED_LINES = f"WITH {_LOGICAL}\nSELECT CAST(count(*) FILTER (WHERE label <> 'valid') AS BIGINT) AS rejected FROM judged"
+REJECTED_LINES = f"WITH {_LOGICAL}\nSELECT CAST(count(*) FILTER (WHERE label <> 'valid') AS BIGINT) AS rejected FROM labelled"
 
 LINES_PER_LABEL = f"""WITH {_LOGICAL}, {_LABELS},
-counted AS (SELECT label, count(*) AS n FROM judged GROUP BY label),
-total AS (SELECT count(*) AS t FROM judged)
+counted AS (SELECT label, count(*) AS n FROM labelled GROUP BY label),
+total AS (SELECT count(*) AS t FROM labelled)
 SELECT l.label, CAST(coalesce(c.n, 0) AS BIGINT) AS lines,
        CASE WHEN t > 0 THEN coalesce(c.n, 0) / t END AS share
 FROM labels l LEFT JOIN counted c USING (label), total
@@ -105,7 +105,7 @@ ORDER BY l.ord"""
 LINES_PER_FILE_AND_LABEL = f"""WITH {_LOGICAL}
 SELECT file_name, label, CAST(count(*) AS BIGINT) AS lines,
        count(*) / sum(count(*)) OVER (PARTITION BY file_name) AS share
-FROM judged GROUP BY file_name, label"""
+FROM labelled GROUP BY file_name, label"""
 
 RECORDS_PER_STATUS = f"""WITH {_LOGICAL}
 SELECT status_code, CAST(count(*) AS BIGINT) AS records FROM records
@@ -133,22 +133,22 @@ top AS (SELECT CAST(row_number() OVER (ORDER BY access_count DESC, country) AS I
 SELECT rank, country, count FROM top
 UNION ALL
 SELECT CAST((SELECT count(*) FROM top) + 1 AS INTEGER), 'invalid_records',
-       CAST((SELECT count(*) FROM judged WHERE label <> 'valid') AS BIGINT)
+       CAST((SELECT count(*) FROM labelled WHERE label <> 'valid') AS BIGINT)
 ORDER BY rank"""
 
 LOG_FUNNEL_ROW = f"""WITH {_LOGICAL},
 resolved AS (SELECT * FROM enriched WHERE country IS NOT NULL AND country <> '')
 SELECT CAST((SELECT count(*) FROM access_log) AS BIGINT) AS input_lines,
-       CAST((SELECT count(*) FROM judged) AS BIGINT) AS logical_lines,
-       CAST((SELECT count(*) FROM judged WHERE label = 'valid') AS BIGINT) AS valid_lines,
-       CAST((SELECT count(*) FROM judged WHERE label <> 'valid') AS BIGINT) AS rejected_lines,
+       CAST((SELECT count(*) FROM labelled) AS BIGINT) AS logical_lines,
+       CAST((SELECT count(*) FROM labelled WHERE label = 'valid') AS BIGINT) AS valid_lines,
+       CAST((SELECT count(*) FROM labelled WHERE label <> 'valid') AS BIGINT) AS rejected_lines,
        CAST((SELECT count(*) FROM resolved) AS BIGINT) AS resolved_lines,
        CAST((SELECT count(*) FROM enriched) - (SELECT count(*) FROM resolved) AS BIGINT) AS unresolved_lines,
        CAST((SELECT count(DISTINCT country) FROM resolved) AS BIGINT) AS distinct_countries,
        CAST((SELECT count(*) FROM resolved) AS BIGINT) AS aggregated_total"""
 
 UNCOVERED_PREFIXES = f"""WITH {_LOGICAL}
-SELECT DISTINCT regexp_extract(ip, '^(.*)\\.', 1) AS prefix FROM judged
+SELECT DISTINCT regexp_extract(ip, '^(.*)\\.', 1) AS prefix FROM labelled
 WHERE label NOT IN ('missing_field', 'invalid_ipv4')
   AND regexp_extract(ip, '^(.*)\\.', 1) NOT IN (SELECT prefix FROM ip_prefixes WHERE prefix IS NOT NULL)
 ORDER BY prefix"""
@@ -181,4 +181,4 @@ SELECT file_name, line_no, CAST(seq AS INTEGER) AS seq,
        concat_ws(' ', ip, ident, usr, '[' || ts || ']', '"' || request || '"', status, nbytes)
        || CASE WHEN length(referer_q) >= 2 AND length(agent_q) >= 2 THEN ' ' || referer_q || ' ' || agent_q ELSE '' END
        AS line
-FROM judged WHERE label = 'valid'"""
+FROM labelled WHERE label = 'valid'"""

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from quarry.operators import logs
 from quarry.operators.synth import render_access_log
 
-from logline_oracle import judge, logical_lines
+from logline_oracle import label_line, logical_lines
 
 BASE = '10.1.2.3 - - [05/Mar/2024:09:30:00 +0100] "GET /a?b=1 HTTP/1.1" 200 512'
 
@@ -82,7 +82,7 @@ def test_labels_case_by_case(spark):
     got = {r.line_no: r.label for r in logs.classify_log_lines(_frame(spark, [c for c, _ in CASES])).collect()}
     for i, (line, expected) in enumerate(CASES):
         assert got[i] == expected, line
-        assert judge(line)[0] == expected, line
+        assert label_line(line)[0] == expected, line
 
 
 def test_parse_fields(spark):
@@ -134,7 +134,7 @@ def test_matches_python_rules_on_whole_tables(spark, data_dir, folder):
     expected = collections.Counter()
     for r in raw.collect():
         for i, line in enumerate(logical_lines(r.line)):
-            expected[(r.file_name, r.line_no, i, line, judge(line)[0])] += 1
+            expected[(r.file_name, r.line_no, i, line, label_line(line)[0])] += 1
     assert got == expected
 
 

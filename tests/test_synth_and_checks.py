@@ -75,9 +75,9 @@ def test_injected_faults_are_labelled_as_injected(spark, sf001):
     total = rendered.count()
     assert injected.count() == total
     assert sorted(r.id for r in injected.select("id").collect()) == list(range(total))
-    judged = logs.classify_log_lines(injected)
-    assert judged.count() == total
-    assert judged.where(F.col("label") != F.col("injected")).count() == 0
+    labelled = logs.classify_log_lines(injected)
+    assert labelled.count() == total
+    assert labelled.where(F.col("label") != F.col("injected")).count() == 0
     kinds = collections.Counter(r.injected for r in injected.collect())
     assert {k: kinds[k] for k in FAULT_KINDS} == synth.fault_quotas(total)
     untouched = injected.where(F.col("injected") == "valid").select("line")
