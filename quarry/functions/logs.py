@@ -105,12 +105,10 @@ def field_checks() -> list[Column]:
     ``_ipv4``, ``_numeric``, ``_magnitude`` (status digits without sign,
     underscores or leading zeros, in ASCII), ``_negative`` and ``_request_ok``."""
     status = F.col("status")
-    numeric = status.rlike(_status_literal())
-    digits = ascii_digits(F.regexp_replace(status, r"[+_\-]", ""))
     return [
         F.col("ip").rlike(IPV4).alias("_ipv4"),
-        numeric.alias("_numeric"),
-        F.when(numeric, F.regexp_replace(digits, r"\A0+(?=[0-9])", "")).alias("_magnitude"),
+        status.rlike(_status_literal()).alias("_numeric"),
+        status_magnitude(status).alias("_magnitude"),
         status.startswith("-").alias("_negative"),
         F.col("request").rlike(_request_shape()).alias("_request_ok"),
     ]
@@ -147,6 +145,36 @@ def values_of_label() -> list[Column]:
     ]
 
 
+def status_magnitude(status: Column) -> Column:
+    """Digits of an integer status literal without sign, underscores or
+    leading zeros, in ASCII; null when the text is not an integer literal
+    (optional sign, digits of any script, single underscores between digits)."""
+    digits = ascii_digits(F.regexp_replace(status, r"[+_\-]", ""))
+    return F.when(status.rlike(_status_literal()), F.regexp_replace(digits, r"\A0+(?=[0-9])", ""))
+
+
+def http_status(status: Column) -> Column:
+    """The status text as an int when it is an integer literal within
+    100..599, else null. Sign and underscores are allowed and digits may be of
+    any script; values too long for an int are simply out of range."""
+    magnitude = status_magnitude(status)
+    in_range = (~status.startswith("-")) & (F.length(magnitude) == 3) & magnitude.between("100", "599")
+    return F.when(in_range, magnitude.cast("int"))
+
+
+def request_parts(request: Column) -> Column:
+    """``struct(method, endpoint)`` of a well-formed request line
+    (``METHOD endpoint HTTP/digits[.digits]``, upper-case ASCII method, no
+    padding), else null."""
+    return F.when(
+        request.rlike(_request_shape()),
+        F.struct(
+            F.regexp_extract(request, r"\A([A-Z]+)", 1).alias("method"),
+            F.regexp_extract(request, rf"\A[A-Z]+{WS}+({NON_WS}+)", 1).alias("endpoint"),
+        ),
+    )
+
+
 def ip_prefix(ip: Column) -> Column:
     """The /24 key of a dotted quad: the text before its last dot."""
     return F.substring_index(ip, ".", 3)

@@ -9,6 +9,7 @@ import os
 
 import pytest
 from hypothesis import HealthCheck, given, settings
+from pyspark.sql import functions as F
 from hypothesis import strategies as st
 
 from quarry.operators import logs
@@ -196,7 +197,7 @@ def test_empty_log(spark):
     assert [r.share for r in logs.label_counts(logs.log_records(empty)).collect()] == [None] * 6
 
 
-_token = st.text(alphabet=st.characters(blacklist_categories=("Zs", "Cc", "Zl", "Zp")), min_size=1, max_size=8).filter(
+_token = st.text(alphabet=st.characters(blacklist_categories=("Zs", "Cc", "Zl", "Zp", "Cs")), min_size=1, max_size=8).filter(
     lambda t: '"' not in t and not any(c.isspace() for c in t)
 )
 
@@ -232,3 +233,21 @@ def test_render_then_parse_round_trip(spark, fields):
         assert r.label == "valid"
         assert (r.ip, r.method, r.endpoint, r.status_code) == (f"{a}.{b}.{c}.{d}", method, f"/{path}", status)
         assert (r.referer, r.agent) == (tail if tail else (None, None))
+
+
+def test_column_functions(spark):
+    from quarry.functions.logs import http_status, is_ipv4, request_parts
+
+    df = spark.createDataFrame(
+        [("200", "1.2.3.4", "GET /x HTTP/1.1"), ("+0_404", "01.2.3.4", "get /x HTTP/1.1"), ("٥٠٣", "255.255.255.255", "PUT /a b HTTP/2"),
+         ("600", "256.1.1.1", "HEAD / HTTP/1.0"), ("2x", None, None)],
+        "status string, ip string, request string",
+    )
+    got = df.select(http_status(F.col("status")), is_ipv4(F.col("ip")), request_parts(F.col("request"))).collect()
+    assert [tuple(r) for r in got] == [
+        (200, True, ("GET", "/x")),
+        (404, False, None),
+        (503, True, None),
+        (None, False, ("HEAD", "/")),
+        (None, None, None),
+    ]
