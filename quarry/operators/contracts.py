@@ -171,7 +171,7 @@ def compare_schema(spark: SparkSession, expected: StructType, actual: StructType
 
 def save_schema(spark: SparkSession, schema: StructType, path: str) -> None:
     """Stores a schema contract as its JSON text, one file."""
-    spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.text(path)
 
 
 def load_schema(spark: SparkSession, path: str) -> StructType:

@@ -161,7 +161,7 @@ def synthetic_load_test(spark: SparkSession, root: str) -> DataFrame:
     """The country report over a synthesized log written as text files."""
     out = fresh_folder(spark, "synthetic_load_test")
     lines = synth.synthesize_access_log(spark, _lookup(spark, root), _synth_size(spark, root), SYNTH_SEED)
-    lines.select("line").write.mode("overwrite").text(f"{out}/log")
+    lines.select("line").write.text(f"{out}/log")
     return log_report.country_report(read_log_lines(spark, f"{out}/log"), _lookup(spark, root), f"{out}/report", TOP_N)
 
 

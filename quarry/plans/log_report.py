@@ -21,16 +21,19 @@ def country_summary(lines: DataFrame, lookup: DataFrame, col: str = "line") -> D
     return checkpointed(logs.log_summary(logs.log_records(lines, col), lookup))
 
 
-def country_report(lines: DataFrame, lookup: DataFrame, output_path: str, n: int = 10, col: str = "line") -> DataFrame:
+def country_report(
+    lines: DataFrame, lookup: DataFrame, output_path: str, n: int = 10, col: str = "line", mode: str = "errorifexists"
+) -> DataFrame:
     """Writes the top ``n`` countries and the ``invalid_records`` count as one
-    CSV file (header ``country,count``, rank order), replacing any earlier
-    report at ``output_path``; returns ``rank, country, count``."""
+    CSV file (header ``country,count``, rank order) at ``output_path``, which
+    must not exist unless ``mode="overwrite"`` asks to replace an earlier
+    report; returns ``rank, country, count``."""
     report = logs.report_from_summary(country_summary(lines, lookup, col), n)
     (
         report.coalesce(1)
         .sortWithinPartitions("rank")
         .select("country", "count")
-        .write.mode("overwrite")
+        .write.mode(mode)
         .option("header", "true")
         .csv(output_path)
     )

@@ -1,8 +1,9 @@
 """Writers for the compared formats and layouts, and persistence of shared inputs.
 
-Every write replaces the target folder (``mode("overwrite")``). Callers own
-their output folders; the jobs in this library write only below folders they
-name themselves (see ``quarry.sources.workspace``).
+Writes fail when the target exists (``mode="errorifexists"``) unless the
+caller asks for ``mode="overwrite"``. The jobs in this library write below
+fresh folders they name themselves (see ``quarry.sources.workspace``) and
+replace only folders they wrote earlier in the same run.
 """
 
 from __future__ import annotations
@@ -21,54 +22,63 @@ from quarry.sources.files import CSV_OPTIONS, FORMATS, JSON_OPTIONS
 DEFAULT_CODECS = {"csv": "uncompressed", "json": "uncompressed", "parquet": "snappy", "orc": "snappy"}
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+WRITE_MODE = "errorifexists"
+
+
+def write_csv(df: DataFrame, path: str, mode: str = WRITE_MODE) -> None:
     """Uncompressed CSV with a header; round-trips with ``read_csv``."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("compression", "none").csv(path)
+    df.write.mode(mode).options(**CSV_OPTIONS).option("compression", "none").csv(path)
 
 
-def write_json(df: DataFrame, path: str) -> None:
+def write_json(df: DataFrame, path: str, mode: str = WRITE_MODE) -> None:
     """Uncompressed JSON Lines; round-trips with ``read_json``."""
-    df.write.mode("overwrite").options(**JSON_OPTIONS).option("compression", "none").json(path)
+    df.write.mode(mode).options(**JSON_OPTIONS).option("compression", "none").json(path)
 
 
-def write_parquet(df: DataFrame, path: str, compression: str = "snappy") -> None:
+def write_parquet(df: DataFrame, path: str, compression: str = "snappy", mode: str = WRITE_MODE) -> None:
     """Parquet with the given codec."""
-    df.write.mode("overwrite").option("compression", compression).parquet(path)
+    df.write.mode(mode).option("compression", compression).parquet(path)
 
 
-def write_orc(df: DataFrame, path: str, compression: str = "snappy") -> None:
+def write_orc(df: DataFrame, path: str, compression: str = "snappy", mode: str = WRITE_MODE) -> None:
     """ORC with the given codec."""
-    df.write.mode("overwrite").option("compression", compression).orc(path)
+    df.write.mode(mode).option("compression", compression).orc(path)
 
 
-def write_table(df: DataFrame, fmt: str, path: str, compression: str | None = None) -> None:
+def write_table(
+    df: DataFrame, fmt: str, path: str, compression: str | None = None, mode: str = WRITE_MODE
+) -> None:
     """Writes one copy in ``fmt``; an unknown format raises ``ValueError``."""
     fmt = fmt.lower()
     if fmt not in FORMATS:
         raise ValueError(f"unknown format {fmt!r}; expected one of {', '.join(FORMATS)}")
     codec = compression or DEFAULT_CODECS[fmt]
     if fmt == "csv":
-        write_csv(df, path)
+        write_csv(df, path, mode)
     elif fmt == "json":
-        write_json(df, path)
+        write_json(df, path, mode)
     elif fmt == "parquet":
-        write_parquet(df, path, codec)
+        write_parquet(df, path, codec, mode)
     else:
-        write_orc(df, path, codec)
+        write_orc(df, path, codec, mode)
 
 
-def write_repartitioned(df: DataFrame, path: str, n: int = 20) -> None:
+def write_repartitioned(df: DataFrame, path: str, n: int = 20, mode: str = WRITE_MODE) -> None:
     """Full round-robin shuffle into ``n`` balanced Parquet files."""
-    df.repartition(n).write.mode("overwrite").parquet(path)
+    df.repartition(n).write.mode(mode).parquet(path)
 
 
-def write_coalesced(df: DataFrame, path: str, n: int = 2) -> None:
+def write_coalesced(df: DataFrame, path: str, n: int = 2, mode: str = WRITE_MODE) -> None:
     """Merges into at most ``n`` Parquet files without a shuffle."""
-    df.coalesce(n).write.mode("overwrite").parquet(path)
+    df.coalesce(n).write.mode(mode).parquet(path)
 
 
 def write_partitioned(
-    df: DataFrame, path: str, by: Sequence[str] = ("Year", "Month"), rows_per_file: int = 5_000_000
+    df: DataFrame,
+    path: str,
+    by: Sequence[str] = ("Year", "Month"),
+    rows_per_file: int = 5_000_000,
+    mode: str = WRITE_MODE,
 ) -> None:
     """One folder per value of ``by``, with files of about ``rows_per_file`` rows.
 
@@ -96,7 +106,7 @@ def write_partitioned(
     clustered = bucketed.repartition(int(total), *keys, F.col("__bucket")).select(
         *[F.col(f"`{c}`") for c in df.columns]
     )
-    clustered.write.mode("overwrite").partitionBy(*by).parquet(path)
+    clustered.write.mode(mode).partitionBy(*by).parquet(path)
 
 
 @contextmanager

@@ -11,6 +11,7 @@ Outputs:
   aggregate in the state store and, after every batch, replace the published
   table with the full current result. Rewriting a whole small result is
   idempotent, so a batch replayed after a failure publishes the same table.
+  The published folder belongs to the stream: give each stream its own.
 * ``stream_parsed_log`` appends records through the file sink, whose commit
   log makes each batch land exactly once.
 """
