@@ -192,6 +192,39 @@ def status_distribution(records: DataFrame) -> DataFrame:
     )
 
 
+def endpoint_distribution(records: DataFrame) -> DataFrame:
+    """Valid records per endpoint path (the endpoint up to its first ``?``),
+    most requested first, then by path: ``path, records``."""
+    path = F.substring_index(F.col("endpoint"), "?", 1)
+    return (
+        valid_records(records)
+        .groupBy(path.alias("path"))
+        .agg(F.count(F.lit(1)).alias("records"))
+        .orderBy(F.col("records").desc(), F.col("path").asc())
+    )
+
+
+# Timestamp text of a log line: day/month name/year:hour:minute:second offset.
+LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
+
+
+def hourly_traffic(records: DataFrame) -> DataFrame:
+    """Valid records per UTC date and hour of their timestamp (offsets applied):
+    ``date, hour, records``; timestamps that do not parse form the null row.
+
+    The hour comes from epoch seconds, so the session time zone plays no part.
+    """
+    seconds = F.unix_seconds(F.try_to_timestamp(F.col("timestamp"), F.lit(LOG_TIME_FORMAT)))
+    day = F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+    hour = F.floor(F.pmod(seconds, F.lit(86400)) / 3600).cast("int")
+    return (
+        valid_records(records)
+        .groupBy(day.alias("date"), hour.alias("hour"))
+        .agg(F.count(F.lit(1)).alias("records"))
+        .orderBy(F.col("date").asc_nulls_first(), F.col("hour").asc_nulls_first())
+    )
+
+
 def uncovered_prefixes(records: DataFrame, lookup: DataFrame, key: str = "prefix") -> DataFrame:
     """Sorted distinct /24 prefixes of well-shaped lines with a valid IPv4
     address that have no exactly equal lookup key.

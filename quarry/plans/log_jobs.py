@@ -71,6 +71,16 @@ def status_distribution(spark: SparkSession, root: str) -> DataFrame:
     return logs.status_distribution(_records(spark, root))
 
 
+def endpoint_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Valid records per endpoint path, most requested first."""
+    return logs.endpoint_distribution(_records(spark, root))
+
+
+def hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Valid records per UTC date and hour."""
+    return logs.hourly_traffic(_records(spark, root))
+
+
 def enrich_with_country(spark: SparkSession, root: str) -> DataFrame:
     """Parsed records with their country."""
     return _enriched(spark, root)

@@ -182,3 +182,14 @@ SELECT file_name, line_no, CAST(seq AS INTEGER) AS seq,
        || CASE WHEN length(referer_q) >= 2 AND length(agent_q) >= 2 THEN ' ' || referer_q || ' ' || agent_q ELSE '' END
        AS line
 FROM labelled WHERE label = 'valid'"""
+
+RECORDS_PER_PATH = f"""WITH {_LOGICAL}
+SELECT split_part(endpoint, '?', 1) AS path, CAST(count(*) AS BIGINT) AS records FROM records
+GROUP BY 1 ORDER BY records DESC, path"""
+
+RECORDS_PER_UTC_HOUR = f"""WITH {_LOGICAL},
+stamped AS (SELECT epoch(try_strptime("timestamp", '%d/%b/%Y:%H:%M:%S %z')) AS s FROM records)
+SELECT CAST(DATE '1970-01-01' + CAST(floor(s / 86400) AS INTEGER) AS DATE) AS "date",
+       CAST(floor((s - floor(s / 86400) * 86400) / 3600) AS INTEGER) AS "hour",
+       CAST(count(*) AS BIGINT) AS records
+FROM stamped GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST"""

@@ -21,6 +21,8 @@ PAIRS = [
     (log_jobs.label_counts, log_sql.LINES_PER_LABEL),
     (log_jobs.label_counts_by_file, log_sql.LINES_PER_FILE_AND_LABEL),
     (log_jobs.status_distribution, log_sql.RECORDS_PER_STATUS),
+    (log_jobs.endpoint_distribution, log_sql.RECORDS_PER_PATH),
+    (log_jobs.hourly_traffic, log_sql.RECORDS_PER_UTC_HOUR),
     (log_jobs.enrich_with_country, log_sql.RECORDS_WITH_COUNTRY),
     (log_jobs.count_by_country, log_sql.HITS_PER_COUNTRY),
     (log_jobs.top_countries, log_sql.TOP_TEN_COUNTRIES),
