@@ -6,6 +6,8 @@ import contextlib
 import io
 import math
 
+import duckdb
+
 
 def _norm(value):
     if isinstance(value, float):
@@ -31,3 +33,11 @@ def plan_of(df) -> str:
     with contextlib.redirect_stdout(out):
         df.explain(mode="formatted")
     return out.getvalue()
+
+
+def duck_over(root: str, names) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with the named tables of ``root`` as views."""
+    con = duckdb.connect()
+    for name in names:
+        con.sql(f"CREATE VIEW {name} AS SELECT * FROM '{root}/{name}.parquet'")
+    return con

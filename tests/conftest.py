@@ -8,7 +8,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -48,11 +47,3 @@ def spark(scratch):
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def duck_over(root: str, names) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the named tables of ``root`` as views."""
-    con = duckdb.connect()
-    for name in names:
-        con.sql(f"CREATE VIEW {name} AS SELECT * FROM '{root}/{name}.parquet'")
-    return con

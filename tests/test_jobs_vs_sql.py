@@ -9,8 +9,7 @@ import pytest
 
 from quarry.plans import flight_jobs, flight_sql, log_jobs, log_sql, run_jobs, run_sql, taxi_jobs, taxi_sql
 
-from compare import assert_same
-from conftest import duck_over
+from compare import assert_same, duck_over
 
 TABLES = ["access_log", "ip_prefixes", "flights", "carriers", "taxi_trips", "write_runs", "read_runs"]
 
