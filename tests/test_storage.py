@@ -172,3 +172,11 @@ def test_partitioned_write_splits_a_hot_folder(spark, folder):
         assert len(_walk(os.path.join(folder, f"Month={month}"))) == 1
     back = spark.read.parquet(folder).select("Month", "id")
     assert storage.same_rows(back, df).first().same
+
+
+def test_conversion_is_lossless_for_awkward_rows(spark, folder):
+    # Made-up rows: empty string, nulls, padding, quotes, a newline and a repeat.
+    rows = [(1, "", None), (2, None, 1.5), (3, ' a "b"\nc ', -0.25), (3, ' a "b"\nc ', -0.25)]
+    df = spark.createDataFrame(rows, "id int, text string, x double")
+    got = {r.format: (r.rows_written, r.rows_read, r.lossless) for r in storage.convert_table_format(spark, df, folder).collect()}
+    assert got == {fmt: (4, 4, True) for fmt in files.FORMATS}
