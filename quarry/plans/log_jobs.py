@@ -14,14 +14,12 @@ from quarry.functions.logs import PREFIX24, VALID
 from quarry.operators import logs, synth
 from quarry.operators.contracts import audit_lookup
 from quarry.plans import log_report
-from quarry.sources.catalog import read_named
-from quarry.sources.files import read_log_lines, spread_over_cores
+from quarry.sources.catalog import read_named, table_path
+from quarry.sources.files import bare_path, bare_path_text, read_log_lines, spread_over_cores
 from quarry.sources.workspace import checkpointed, fresh_folder
 from quarry.streaming import logs as streaming
 
 TOP_N = 10
-# Log files in the table folder that the streaming jobs pick up.
-_LOG_FILES = "access_log*.parquet"
 SYNTH_SEED = 42
 
 
@@ -159,7 +157,7 @@ def inject_log_faults(spark: SparkSession, root: str) -> DataFrame:
 
 def _synth_size(spark: SparkSession, root: str) -> int:
     """Synthetic logs are as long as the real one, so load tests grow with it."""
-    return _lines(spark, root).count()
+    return read_named(spark, root, "access_log").count()
 
 
 def synthesize_access_log(spark: SparkSession, root: str) -> DataFrame:
@@ -179,6 +177,23 @@ def _slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def _stream_source(spark: SparkSession, root: str) -> tuple[str, str]:
+    """Folder and file-name pattern a stream watches for the log: the table's
+    own folder when ``access_log.parquet`` is a folder of part files, else the
+    tables' folder narrowed to that one file name."""
+    path = table_path(root, "access_log")
+    first = (
+        spark.read.format("binaryFile")
+        .load(path)
+        .select(bare_path(F.col("path")).alias("file"))
+        .limit(1)
+        .first()
+    )
+    if first is not None and first.file == bare_path_text(path):
+        return root, "access_log.parquet"
+    return path, "*.parquet"
+
+
 def _run_stream(start, output: str, spark: SparkSession) -> DataFrame:
     query = start()
     query.awaitTermination()
@@ -188,9 +203,11 @@ def _run_stream(start, output: str, spark: SparkSession) -> DataFrame:
 def stream_country_counts(spark: SparkSession, root: str) -> DataFrame:
     """Country counts kept current by a stream over the log files."""
     work = fresh_folder(spark, "stream_country_counts")
+    source, pattern = _stream_source(spark, root)
     return _run_stream(
         lambda: streaming.stream_country_counts(
-            spark, root, _lookup(spark, root), f"{work}/out", f"{work}/checkpoint", pattern=_LOG_FILES, spread_to=_slots(spark)
+            spark, source, _lookup(spark, root), f"{work}/out", f"{work}/checkpoint",
+            pattern=pattern, spread_to=_slots(spark),
         ),
         f"{work}/out",
         spark,
@@ -200,8 +217,11 @@ def stream_country_counts(spark: SparkSession, root: str) -> DataFrame:
 def stream_label_counts(spark: SparkSession, root: str) -> DataFrame:
     """Label counts kept current by a stream over the log files."""
     work = fresh_folder(spark, "stream_label_counts")
+    source, pattern = _stream_source(spark, root)
     return _run_stream(
-        lambda: streaming.stream_label_counts(spark, root, f"{work}/out", f"{work}/checkpoint", pattern=_LOG_FILES, spread_to=_slots(spark)),
+        lambda: streaming.stream_label_counts(
+            spark, source, f"{work}/out", f"{work}/checkpoint", pattern=pattern, spread_to=_slots(spark)
+        ),
         f"{work}/out",
         spark,
     )
@@ -210,8 +230,11 @@ def stream_label_counts(spark: SparkSession, root: str) -> DataFrame:
 def stream_parsed_log(spark: SparkSession, root: str) -> DataFrame:
     """Parsed records appended exactly once by a stream over the log files."""
     work = fresh_folder(spark, "stream_parsed_log")
+    source, pattern = _stream_source(spark, root)
     return _run_stream(
-        lambda: streaming.stream_parsed_log(spark, root, f"{work}/out", f"{work}/checkpoint", pattern=_LOG_FILES, spread_to=_slots(spark)),
+        lambda: streaming.stream_parsed_log(
+            spark, source, f"{work}/out", f"{work}/checkpoint", pattern=pattern, spread_to=_slots(spark)
+        ),
         f"{work}/out",
         spark,
     )

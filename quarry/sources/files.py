@@ -10,6 +10,7 @@ microseconds.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -109,11 +110,16 @@ def read_table(
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
-def _bare_path(col: Column) -> Column:
+def bare_path(col: Column) -> Column:
     """A path without its scheme and authority, for comparing listings."""
     return F.regexp_replace(col, _SCHEME, "")
 
 
+def bare_path_text(path: str) -> str:
+    """``bare_path`` of a path given as text, without a trailing slash."""
+    return re.sub(_SCHEME, "", path).rstrip("/")
+
+
 def missing_paths(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     """The listed paths (files or folders) that do not exist.
 
@@ -132,7 +138,7 @@ def missing_paths(spark: SparkSession, paths: Sequence[str]) -> list[str]:
                 spark.read.format("binaryFile")
                 .option("recursiveFileLookup", "true")
                 .load(parent)
-                .select(_bare_path(F.col("path")).alias("file"))
+                .select(bare_path(F.col("path")).alias("file"))
             )
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err):
@@ -149,7 +155,7 @@ def missing_paths(spark: SparkSession, paths: Sequence[str]) -> list[str]:
         ).alias("bare")
     ).distinct()
     wanted = spark.createDataFrame([(p,) for p in paths], "given string").withColumn(
-        "bare", F.regexp_replace(_bare_path(F.col("given")), "/+$", "")
+        "bare", F.regexp_replace(bare_path(F.col("given")), "/+$", "")
     )
     found = {r.given for r in wanted.join(ancestors, "bare", "left_semi").collect()}
     return [p for p in paths if p not in found]
