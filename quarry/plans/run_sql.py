@@ -15,14 +15,23 @@ _READ_RUNS = """read_run AS (
            min(read_time_sec) AS read_time_sec, min(result_rows) AS result_rows
     FROM read_runs GROUP BY session_id, lower(format), run_number)"""
 
-WRITE_RUN_SUMMARY = f"""WITH {_WRITE_RUNS}
-SELECT session_id, format, arg_max(compression, run_number) AS compression,
-       CAST(count(*) AS BIGINT) AS official_runs, median(write_time_sec) AS median_write_time_sec,
-       min(write_time_sec) AS min_write_time_sec, max(write_time_sec) AS max_write_time_sec,
-       max(write_time_sec) - min(write_time_sec) AS range_sec,
-       arg_max(part_file_count, run_number) AS part_file_count, arg_max(size_bytes, run_number) AS size_bytes,
-       arg_max(size_mb, run_number) AS size_mb, arg_max(output_path, run_number) AS output_path
-FROM write_run GROUP BY session_id, format"""
+# The highest-numbered run of each session and format, nulls included.
+_LAST_WRITE = """last_run AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY session_id, format ORDER BY run_number DESC) AS rk
+        FROM write_run)
+    WHERE rk = 1)"""
+
+WRITE_RUN_SUMMARY = f"""WITH {_WRITE_RUNS}, {_LAST_WRITE},
+stats AS (
+    SELECT session_id, format, count(*) AS official_runs, median(write_time_sec) AS median_write_time_sec,
+           min(write_time_sec) AS min_write_time_sec, max(write_time_sec) AS max_write_time_sec
+    FROM write_run GROUP BY session_id, format)
+SELECT s.session_id, s.format, l.compression, CAST(s.official_runs AS BIGINT) AS official_runs,
+       s.median_write_time_sec, s.min_write_time_sec, s.max_write_time_sec,
+       s.max_write_time_sec - s.min_write_time_sec AS range_sec,
+       l.part_file_count, l.size_bytes, l.size_mb, l.output_path
+FROM stats s JOIN last_run l USING (session_id, format)"""
 
 READ_RUN_SUMMARY = f"""WITH {_READ_RUNS}
 SELECT session_id, format, CAST(count(*) AS BIGINT) AS official_runs, median(read_time_sec) AS median_read_time_sec
@@ -49,16 +58,15 @@ SELECT session_id, CAST(formats AS BIGINT) AS formats, CAST(runs AS BIGINT) AS r
        formats = 4 AND runs = 12 AND distinct_result_rows = 1 AND zero_result_runs = 0 AS passed
 FROM g"""
 
-STORED_COPY_MANIFEST = f"""WITH {_WRITE_RUNS}
-SELECT session_id, format, arg_max(compression, run_number) AS compression, arg_max(row_count, run_number) AS row_count,
-       arg_max(input_partitions, run_number) AS input_partitions,
-       arg_max(part_file_count, run_number) AS part_file_count, arg_max(size_bytes, run_number) AS size_bytes,
-       arg_max(size_mb, run_number) AS size_mb, median(write_time_sec) AS median_write_time_sec,
-       arg_max(output_path, run_number) AS output_path
-FROM write_run GROUP BY session_id, format"""
+STORED_COPY_MANIFEST = f"""WITH {_WRITE_RUNS}, {_LAST_WRITE},
+medians AS (SELECT session_id, format, median(write_time_sec) AS median_write_time_sec
+            FROM write_run GROUP BY session_id, format)
+SELECT l.session_id, l.format, l.compression, l.row_count, l.input_partitions, l.part_file_count, l.size_bytes,
+       l.size_mb, m.median_write_time_sec, l.output_path
+FROM last_run l JOIN medians m USING (session_id, format)"""
 
-FORMAT_RATIOS_PER_SESSION = f"""WITH {_WRITE_RUNS}, {_READ_RUNS},
-sizes AS (SELECT session_id, format, arg_max(size_bytes, run_number) AS size FROM write_run GROUP BY 1, 2),
+FORMAT_RATIOS_PER_SESSION = f"""WITH {_WRITE_RUNS}, {_READ_RUNS}, {_LAST_WRITE},
+sizes AS (SELECT session_id, format, size_bytes AS size FROM last_run),
 times AS (SELECT session_id, format, median(read_time_sec) AS t FROM read_run GROUP BY 1, 2),
 s AS (SELECT session_id,
              max(size) FILTER (WHERE format = 'csv') AS csv, max(size) FILTER (WHERE format = 'json') AS json,

@@ -61,7 +61,7 @@ PAIRS = [
 ]
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("job, sql", PAIRS, ids=[job.__name__ for job, _ in PAIRS])
 def test_job_matches_sql(spark, data_dir, folder, job, sql):
     root = os.path.join(data_dir, folder)

@@ -74,7 +74,7 @@ def test_write_summary_dedupes_and_takes_the_last_run(spark):
         (1, "csv", "uncompressed", 100, 4, 2, 1.0, 4, 410, 410 / 1048576, "/o/csv2"),
         (1, "csv", "uncompressed", 100, 4, 2, 1.0, 4, 410, 410 / 1048576, "/o/csv2"),
         (1, "csv", "uncompressed", 100, 4, 3, None, 4, 420, 420 / 1048576, "/o/csv3"),
-        (1, "csv", "uncompressed", 100, 4, 4, 2.0, 4, 430, 430 / 1048576, "/o/csv4"),
+        (1, "csv", None, 100, 4, 4, 2.0, 4, 430, 430 / 1048576, "/o/csv4"),
         (1, "orc", "snappy", 100, 4, 1, 0.5, 0, 0, 0.0, "/o/orc"),
     ]
     df = spark.createDataFrame(rows, WRITE_SCHEMA)
@@ -83,7 +83,7 @@ def test_write_summary_dedupes_and_takes_the_last_run(spark):
     assert csv.official_runs == 4
     assert csv.median_write_time_sec == 2.0
     assert (csv.min_write_time_sec, csv.max_write_time_sec, csv.range_sec) == (1.0, 3.0, 2.0)
-    assert (csv.size_bytes, csv.output_path) == (430, "/o/csv4")
+    assert (csv.compression, csv.size_bytes, csv.output_path) == (None, 430, "/o/csv4")
     checks = {r.format: r for r in runs.check_write_runs(df).collect()}
     assert not checks["csv"].passed and not checks["csv"].size_stable and checks["csv"].runs == 4
     assert not checks["orc"].nonempty
