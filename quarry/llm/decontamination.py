@@ -12,21 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.words import free_name, words
+from quarry.llm.words import words
 from quarry.sources.workspace import checkpointed
 
 #: The bitmap has 2**10 to 2**26 bits (8 MB), about 64 for each benchmark window while that lasts.
 BITMAP_BITS = (10, 26)
 
 
-def _windows(hashes: Column, size: int) -> Column:
-    """Hashes of all runs of ``size`` words."""
-    last = F.size(hashes) - size + 1
-    return F.when(last > 0, F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(hashes, i, size)))).otherwise(
-        F.array().cast("array<bigint>")
-    )
-
-
 def item_windows(benchmark: DataFrame, id_column: str, text_column: str, size: int) -> DataFrame:
     """``item, size, hash, words``: the distinct windows of each item. An item
     with fewer words than ``size`` is one window; one without words has none."""
@@ -60,44 +52,72 @@ def contamination(
     item_text_column: str = "text",
     window: int = 10,
 ) -> DataFrame:
-    """``<id>, n_words, hits, items``: one row per row of ``docs``.
-
-    ``hits`` holds the places (``start``, ``size`` in words) where a benchmark
-    window occurs, in order; ``items`` the ids of the items they come from,
-    sorted as strings. A null or empty text has no words; an item with a null
-    id marks its places but isn't listed. Items and documents may repeat, and
-    either table may be empty. Only the named columns are read.
+    """``<id>, n_words, n_hit, hits, items``: one row per row of ``docs``.
+
+    ``hits`` holds the places (``start``, ``size`` in words, from 0) where a
+    benchmark window occurs, in order; ``n_hit`` counts the words they cover;
+    ``items`` are the ids of the items they come from, sorted as strings. A
+    null or empty text has no words; an item with a null id marks its places
+    but isn't listed. Items and documents may repeat, and either table may be
+    empty. Only the named columns are read.
     """
     windows = checkpointed(item_windows(benchmark, item_column, item_text_column, window))
-    sizes = sorted(row.size_ for row in windows.select(F.col("size").alias("size_")).distinct().collect())  # at most `window` values
+    sizes = sorted(row[0] for row in windows.select("size").distinct().collect())  # at most `window` values
     bitmap, power = _bitmap(windows, windows.count())
 
     def listed(hash_: Column) -> Column:
         bit = F.pmod(hash_, F.lit(1 << power))
         return F.getbit(bitmap[F.shiftright(bit, 6).cast("int")], bit.bitwiseAND(F.lit(63)).cast("int")) == 1
 
-    def candidates(size: int) -> Column:
-        found = F.transform(
-            _windows(F.col("hashes"), size), lambda h, i: F.struct(h.alias("hash"), i.alias("start"), F.lit(size).alias("size"))
+    def starts(size: int) -> Column:
+        last = F.size("hashes") - size + 1
+        found = F.filter(F.sequence(F.lit(1), last), lambda i: listed(F.xxhash64(F.slice("hashes", i, size))))
+        return F.transform(F.when(last > 0, found).otherwise(F.array().cast("array<int>")), lambda i: F.struct(i.alias("start"), F.lit(size).alias("size")))
+
+    scanned = docs.select(F.col(id_column).alias("id"), words(F.col(text_column)).alias("w")).select(
+        "id", "w", F.transform("w", lambda w: F.xxhash64(w)).alias("hashes")
+    )
+    none = F.array().cast("array<struct<start: int, size: int>>")
+    places = scanned.select("id", "w", F.concat(none, *map(starts, sizes)).alias("places"))
+    # Saved, so that row numbers given below stay the same when a task runs again.
+    found = checkpointed(
+        places.select(
+            "id",
+            F.size("w").cast("bigint").alias("n_words"),
+            F.transform(
+                "places",
+                lambda p: F.struct((p["start"] - 1).alias("start"), p["size"].alias("size"), F.slice("w", p["start"], p["size"]).alias("words")),
+            ).alias("places"),
         )
-        return F.filter(found, lambda c: listed(c["hash"]))
-
-    scanned = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), words(F.col(text_column)).alias("w")
-    ).select("row", "id", "w", F.transform("w", lambda w: F.xxhash64(w)).alias("hashes"))
-    none = F.lit(None).cast("struct<hash: bigint, start: int, size: int, words: array<string>>")
-    found = scanned.select(
-        "row",
-        "id",
-        F.size("w").cast("bigint").alias("n_words"),
-        F.transform(
-            F.concat(F.array().cast("array<struct<hash: bigint, start: int, size: int>>"), *map(candidates, sizes)),
-            lambda c: F.struct(c["hash"].alias("hash"), c["start"].alias("start"), c["size"].alias("size"),
-                               F.slice("w", c["start"] + 1, c["size"]).alias("words")),
-        ).alias("found"),
+    ).withColumn("row", F.monotonically_increasing_id())
+
+    listing = windows.groupBy("hash", "size", "words").agg(F.collect_set("item").alias("items"))
+    verified = (
+        found.select("row", F.explode("places").alias("place"))
+        .select("row", "place.*", F.xxhash64(F.transform("place.words", lambda w: F.xxhash64(w))).alias("hash"))
+        .join(listing, ["hash", "size", "words"])
+        .groupBy("row")
+        .agg(F.array_sort(F.collect_list(F.struct("start", "size"))).alias("hits"), F.flatten(F.collect_set("items")).alias("items"))
     )
-    places = found.select("row", "id", "n_words", F.explode(F.concat(F.array(none), "found")).alias("place")).select(
-        "row", "id", "n_words", "place.*"
+    covered = F.aggregate(
+        "hits",
+        F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
+        lambda seen, hit: F.struct(
+            (seen["n"] + F.greatest(F.lit(0), hit["start"] + hit["size"] - F.greatest(seen["end"], hit["start"]))).alias("n"),
+            F.greatest(seen["end"], hit["start"] + hit["size"]).alias("end"),
+        ),
+    )["n"]
+    return found.join(verified, "row", "left").select(
+        F.col("id").alias(id_column),
+        "n_words",
+        F.coalesce(covered, F.lit(0)).cast("bigint").alias("n_hit"),
+        F.coalesce("hits", none).alias("hits"),
+        F.coalesce(F.array_sort(F.array_distinct(F.col("items").cast("array<string>"))), F.array().cast("array<string>")).alias("items"),
     )
-    hit = places.join(windows, ["hash", "size", "words"], "left").where("start is null or item is not null or exists_")
-    return hit
+
+
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
+    """``docs`` without the documents in which a benchmark window occurs. All
+    rows of such an id go, those without an id included."""
+    hit = contamination(docs, benchmark, id_column, **options).where("n_hit > 0").select(F.col(id_column).alias("hit_id")).distinct()
+    return docs.join(hit, F.col(id_column).eqNullSafe(F.col("hit_id")), "left_anti")

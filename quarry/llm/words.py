@@ -17,10 +17,3 @@ def words(text: Column) -> Column:
     lower = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     return F.array_remove(F.split(lower, WORD_BREAKS), "")
 
-
-def free_name(taken: list[str], name: str) -> str:
-    """``name``, with underscores added while a column of that name (in any case) is taken."""
-    used = {t.lower() for t in taken}
-    while name.lower() in used:
-        name += "_"
-    return name
