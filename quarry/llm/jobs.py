@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, decontamination, simhash
+from quarry.llm import bpe, decontamination, personal_data as pii, simhash
+from quarry.llm.toxicity import ToxicityChain
 from quarry.sources.catalog import read_named
 
 
@@ -41,3 +42,40 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
         _sha256(F.col("coded.ids").cast("array<string>")).alias("ids_sha256"),
         F.sha2(F.col("coded.decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: pattern matches per kind, a digest of
+    them, and all spans as ``kind:start:end``."""
+    docs = read_named(spark, root, "documents")
+    found = docs.select("doc_id", pii.personal_spans(F.col("text"), pii.learn_potentials(docs)).alias("found"))
+
+    def listed(spans: Column) -> Column:
+        return F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["base"] & (s["kind"] == kind))).cast("bigint").alias(f"n_{kind}")
+
+    base = F.filter("found", lambda s: s["base"])
+    return found.select(
+        "doc_id",
+        *map(count, pii.KINDS),
+        _sha256(listed(base)).alias("base_sha256"),
+        F.array_join(listed(F.col("found")), ",").alias("spans"),
+    )
+
+
+def toxicity_chain(spark: SparkSession, root: str) -> ToxicityChain:
+    """A chain fitted on the labelled documents: first their quality, then whether they are toxic."""
+    return ToxicityChain(read_named(spark, root, "documents"), read_named(spark, root, "labels"), categories=("quality", "toxic"))
+
+
+def toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """The probability that each document is toxic, and of good quality."""
+    probabilities = toxicity_chain(spark, root).probabilities(F.col("text"))
+    return read_named(spark, root, "documents").select("doc_id", probabilities.alias("p")).select(
+        "doc_id",
+        F.col("p")[0].alias("quality_probability"),
+        F.col("p")[1].alias("toxic_probability"),
+        (F.col("p")[1] >= 0.5).alias("toxic"),
+    )

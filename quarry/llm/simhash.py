@@ -133,3 +133,14 @@ def near_duplicates(
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
         F.col("component").alias("component_id"),
     )
+
+
+def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
+    """``docs`` with only the smallest id of each group of near duplicates, and
+    one row of it. Rows without an id all stay, as nothing tells them apart."""
+    groups = near_duplicates(docs, id_column, **options)
+    dropped = groups.where(F.col(id_column) != F.col("component_id")).select(id_column).distinct()
+    unnamed = F.when(F.col(id_column).isNull(), F.monotonically_increasing_id())
+    taken = {c.lower() for c in docs.columns}
+    number = next(name for i in range(len(taken) + 1) if (name := f"row_{i}") not in taken)
+    return docs.join(dropped, id_column, "left_anti").withColumn(number, unnamed).dropDuplicates([id_column, number]).select(docs.columns)
