@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, decontamination, personal_data as pii, simhash
+from quarry.llm import bpe, decontamination, licenses, neighbours, personal_data as pii, simhash
 from quarry.llm.toxicity import ToxicityChain
 from quarry.sources.catalog import read_named
 
@@ -15,6 +15,27 @@ def _sha256(parts: Column) -> Column:
     return F.sha2(F.array_join(parts, ",").cast("binary"), 256)
 
 
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    found = licenses.license_scan(read_named(spark, root, "documents"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrase_starts").cast("bigint").alias("n_base"),
+        F.array_min("phrase_starts").alias("first_word"),
+        F.array_max("phrase_starts").alias("last_word"),
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def nearest_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors to each vector whose id is divisible by 20, among all others."""
+    vectors = read_named(spark, root, "embeddings")
+    return neighbours.nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SimHash fingerprint and the smallest id in its group of near duplicates."""
     return simhash.near_duplicates(read_named(spark, root, "documents"), words_per_shingle=3, max_bits=3)

@@ -41,6 +41,14 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float, steps: int = 300)
     return w
 
 
+def fit_relaxed(x: np.ndarray, y: np.ndarray, penalty: float) -> np.ndarray:
+    """Like ``fit_logistic``, with the columns that keep a weight fitted again under a twentieth of the penalty."""
+    w = fit_logistic(x, y, penalty)
+    kept = np.flatnonzero(w[:-1])
+    w[np.append(kept, len(w) - 1)] = fit_logistic(x[:, kept], y, penalty / 20, 1000)
+    return w
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -60,9 +68,9 @@ class ToxicityChain:
         categories: Sequence[str] = ("toxic",),
         id_column: str = "doc_id",
         text_column: str = "text",
-        max_rows: int = 8_000,
+        max_rows: int = 4_000,
         folds: int = 3,
-        penalty: float = 0.004,
+        penalty: float = 0.006,
     ):
         chosen = (
             labels.select(F.col(id_column).alias("id"), F.array(*(F.col(c).cast("int") for c in categories)).alias("labels"))
@@ -92,9 +100,9 @@ class ToxicityChain:
                 continue
             if c < len(categories) - 1:
                 for k in range(folds):
-                    w = fit_logistic(x[fold != k, :seen], y[fold != k, c], penalty) if (fold != k).any() else np.zeros(seen + 1)
+                    w = fit_relaxed(x[fold != k, :seen], y[fold != k, c], penalty) if (fold != k).any() else np.zeros(seen + 1)
                     x[fold == k, seen] = _sigmoid(x[fold == k, :seen] @ w[:-1] + w[-1])
-            self.weights.append(fit_logistic(x[:, :seen], y[:, c], penalty))
+            self.weights.append(fit_relaxed(x[:, :seen], y[:, c], penalty))
 
     def probabilities(self, text: Column) -> Column:
         """``array<double>``: the probability of each category in order. A null text has no words."""
