@@ -53,6 +53,11 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def _constant(listed: Sequence[str]) -> Column:
+    """An array of words (which hold no blanks) that Spark plans as one constant, however many they are."""
+    return F.split(F.lit(" ".join(listed)), " ")
+
+
 class ToxicityChain:
     """Fits on the documents that have a row in ``labels``, with 0/1 columns named in ``categories``.
 
@@ -84,7 +89,7 @@ class ToxicityChain:
         held = sample.select(F.explode("words").alias("word")).groupBy("word").count()
         self.words = sorted(r.word for r in held.where(F.col("count") >= penalty * sample.count()).collect())
         place = {word: i for i, word in enumerate(self.words)}
-        known = F.array(*map(F.lit, self.words)).cast("array<string>")
+        known = _constant(self.words)
         rows = sample.select("labels", F.array_intersect("words", known).alias("words")).collect()
 
         x = np.zeros((len(rows), len(place) + len(categories)), np.float32)
@@ -107,7 +112,7 @@ class ToxicityChain:
     def probabilities(self, text: Column) -> Column:
         """``array<double>``: the probability of each category in order. A null text has no words."""
         telling = [i for i in range(len(self.words)) if any(w[i] for w in self.weights)]
-        known = F.array(*(F.lit(self.words[i]) for i in telling)).cast("array<string>")
+        known = _constant([self.words[i] for i in telling])
         zeros = F.array(*[F.lit(0.0)] * len(self.weights))
         weights = F.array(*(F.array(*(F.lit(float(w[i])) for w in self.weights)) for i in telling)).cast("array<array<double>>")
         sums = F.aggregate(
