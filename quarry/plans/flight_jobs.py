@@ -56,10 +56,15 @@ def canonicalize_flights(spark: SparkSession, root: str) -> DataFrame:
     return profile.canonicalize_columns(raw_flights(spark, root))
 
 
-def flights_contract_check(spark: SparkSession, root: str) -> DataFrame:
+def flights_contract_check(spark: SparkSession, root: str, **expected) -> DataFrame:
     """The contract report of the canonical table (expected rows and null
-    delays default to the table's own)."""
-    return check_flights_contract(canonicalize_flights(spark, root))
+    delays default to the table's own). The report is saved to a fresh folder
+    first; then the job fails if any check did."""
+    path = fresh_folder(spark, "flights-contract")
+    write_table(check_flights_contract(canonicalize_flights(spark, root), **expected), "parquet", path)
+    report = spark.read.parquet(path)
+    require_passed(report)
+    return report
 
 
 def average_delay_by_carrier(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from quarry.operators import logs
+from quarry.sources.sinks import write_csv
 from quarry.sources.workspace import checkpointed
 
 
@@ -29,14 +30,7 @@ def country_report(
     must not exist unless ``mode="overwrite"`` asks to replace an earlier
     report; returns ``rank, country, count``."""
     report = logs.report_from_summary(country_summary(lines, lookup, col), n)
-    (
-        report.coalesce(1)
-        .sortWithinPartitions("rank")
-        .select("country", "count")
-        .write.mode(mode)
-        .option("header", "true")
-        .csv(output_path)
-    )
+    write_csv(report.coalesce(1).sortWithinPartitions("rank").select("country", "count"), output_path, mode)
     return report.orderBy("rank")
 
 
