@@ -139,53 +139,28 @@ def test_matches_python_rules_on_whole_tables(spark, data_dir, folder):
     assert got == expected
 
 
-# Golden fixture: twenty made-up lines over a fourteen-country lookup. Valid
-# lines per country give a known ranking with a tie cut at rank ten; four
-# malformed lines sit on the leading prefix and one valid line is unmapped.
-LOOKUP = [
-    ("10.10.1", "Vietnam"), ("10.10.2", "Vietnam"), ("10.20.1", "Japan"), ("10.40.1", "United States"),
-    ("10.40.2", "United States"), ("10.80.1", "Australia"), ("10.70.1", "Brazil"), ("10.90.1", "France"),
-    ("10.50.1", "Germany"), ("10.60.1", "India"), ("10.30.1", "Singapore"), ("192.168.10", "South Korea"),
-    ("192.168.20", "United Kingdom"), ("192.168.30", "Canada"), ("192.168.40", "Thailand"),
-    ("192.168.50", "Indonesia"),
-]
-VALID_PREFIXES = (
-    ["10.10.1"] * 2 + ["10.10.2"] + ["10.20.1"] * 2 + ["10.40.1", "10.40.2"]
-    + ["10.80.1", "10.70.1", "10.90.1", "10.50.1", "10.60.1", "10.30.1", "192.168.10", "192.168.20"]
-)
+# Twelve made-up lands with one, two or three hits each, four lands to a count,
+# so that the tenth rank falls inside a tie. Each land owns two prefixes.
+HITS = {f"Land {letter}": i // 4 + 1 for i, letter in enumerate("ABCDEFGHIJKL")}
+LOOKUP = [(f"100.{i}.{half}", land) for i, land in enumerate(HITS) for half in (0, 1)]
 
 
-def _golden_lines():
-    lines = [_with(ip=f"{p}.{i + 1}") for i, p in enumerate(VALID_PREFIXES)]
-    lines.append(_with(ip="172.16.0.9"))
-    lines += [
-        '10.10.1.7 - - [05/Mar/2024:09:30:00 +0100] "GET /a HTTP/1.1"',
-        _with(ip="10.10.1.300"),
-        _with(ip="10.10.1.8", status="abc"),
-        _with(ip="10.10.1.9", request="get /a HTTP/1.1"),
-    ]
-    return lines
-
-
-def test_golden_country_ranking(spark):
-    lines = _frame(spark, _golden_lines())
+def test_ranking_sums_prefixes_and_cuts_ties_by_name(spark):
+    hits = [_with(ip=f"100.{i}.{n % 2}.1") for i, land in enumerate(HITS) for n in range(HITS[land])]
+    broken = [_with(ip=f"100.{i}.0.1", status="9") for i in range(len(HITS))]
+    unknown = [_with(ip="101.0.0.1")] * 5
+    lines = _frame(spark, hits + broken + unknown)
     lookup = spark.createDataFrame(LOOKUP, "prefix string, country string")
-    records = logs.log_records(lines)
+    expected = sorted(HITS.items(), key=lambda land: (-land[1], land[0]))[:10]
+
     counts = logs.count_by_country(logs.enrich_with_country(logs.parse_access_log(lines), lookup))
-    top = [tuple(r) for r in logs.top_countries(counts).collect()]
-    assert [c for _, c, _ in top] == [
-        "Vietnam", "Japan", "United States", "Australia", "Brazil", "France", "Germany", "India", "Singapore",
-        "South Korea",
-    ]
-    assert [n for _, _, n in top] == [3, 2, 2, 1, 1, 1, 1, 1, 1, 1]
-    assert [r for r, _, _ in top] == list(range(1, 11))
-    funnel = logs.funnel_from_summary(logs.log_summary(records, lookup)).first().asDict()
-    assert funnel == {
-        "input_lines": 20, "logical_lines": 20, "valid_lines": 16, "rejected_lines": 4, "resolved_lines": 15,
-        "unresolved_lines": 1, "distinct_countries": 11, "aggregated_total": 15,
+    assert [tuple(r) for r in logs.top_countries(counts).collect()] == [(i, *land) for i, land in enumerate(expected, 1)]
+    summary = logs.log_summary(logs.log_records(lines), lookup)
+    assert logs.funnel_from_summary(summary).first().asDict() == {
+        "input_lines": 41, "logical_lines": 41, "valid_lines": 29, "rejected_lines": 12, "resolved_lines": 24,
+        "unresolved_lines": 5, "distinct_countries": 12, "aggregated_total": 24,
     }
-    report = [tuple(r) for r in logs.report_from_summary(logs.log_summary(records, lookup)).orderBy("rank").collect()]
-    assert report[-1] == (11, "invalid_records", 4)
+    assert tuple(logs.report_from_summary(summary).orderBy("rank").collect()[-1]) == (11, "invalid_records", 12)
 
 
 def test_empty_log(spark):
