@@ -191,9 +191,18 @@ class BytePairCodec:
                 at -= length[token]
         return tokens
 
+    @property
+    def longest_special(self) -> int:
+        """Characters of the longest special token."""
+        return max(map(len, self._specials), default=1)
+
+    def parts(self, text: str) -> list[str]:
+        """``text`` cut at special tokens, which stand at the odd places."""
+        return self._special.split(text) if self._specials else [text]
+
     def encode(self, text: str) -> np.ndarray:
         """Token ids of ``text``; strings of special tokens become those tokens."""
-        parts = self._special.split(text) if self._specials else [text]
+        parts = self.parts(text)
         ids = [
             np.int32(self._specials[part]).tobytes() if i % 2 else b"".join(map(self.packed.__getitem__, pre_tokens(part)))
             for i, part in enumerate(parts)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, decontamination, licenses, neighbours, personal_data as pii, simhash
+from quarry.llm import bpe, chat_format, decontamination, language_id, licenses, neighbours, personal_data as pii, simhash, token_trees
 from quarry.llm.toxicity import ToxicityChain
 from quarry.sources.catalog import read_named
 
@@ -100,3 +100,32 @@ def toxicity(spark: SparkSession, root: str) -> DataFrame:
         F.col("p")[1].alias("toxic_probability"),
         (F.col("p")[1] >= 0.5).alias("toxic"),
     )
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's token count before and after its personal data is
+    masked, and how many characters were encoded again for the second count."""
+    docs, spec = read_named(spark, root, "documents"), bpe.tokenizer_file()
+    masks = F.transform(
+        pii.personal_spans(F.col("text"), pii.learn_potentials(docs)),
+        lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.concat(F.lit("<"), s["kind"], F.lit(">")).alias("replacement")),
+    )
+    counted = docs.select("doc_id", "text", masks.alias("masks"), token_trees.token_tree(F.col("text"), spec).alias("tree"))
+    masked = token_trees.edited(F.col("text"), F.col("tree"), F.col("masks"), spec)
+    return counted.select("doc_id", token_trees.token_count(F.col("tree")).alias("n_tokens"), F.size("masks").alias("n_edits"), masked.alias("masked")).select(
+        "doc_id",
+        "n_tokens",
+        "n_edits",
+        token_trees.token_count(F.col("masked.tree")).alias("n_tokens_masked"),
+        F.col("masked.encoded").alias("n_chars_encoded_again"),
+    )
+
+
+def chat_formatting(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation turn with its repaired role and its piece of the formatted chat."""
+    return chat_format.formatted_chats(read_named(spark, root, "conversations"))
+
+
+def page_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every web page, with text likelihoods learnt from ``documents``."""
+    return language_id.identified_pages(read_named(spark, root, "pages"), language_id.learn_text_model(read_named(spark, root, "documents")))
