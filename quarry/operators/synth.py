@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from quarry.functions.logs import FAULT_KINDS, IPV4, PREFIX24
 from quarry.sources.workspace import checkpointed
 
-# Well-formed timestamp text, safe to reuse inside a fault line.
-_SAFE_TIME = r"\A[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\z"
-_FALLBACK_TIME = "01/Mar/2026:00:00:00 +0000"
+# A rendered line: address, names and time, request, status, and what follows.
+_RENDERED = r'(?s)\A(\S+)( \S+ \S+ \[[^\]]+\]) "([^"]*)" (\S+)(.*)\z'
 
 
 def render_access_log(fields: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -92,38 +91,47 @@ def _coprime_step(total: int) -> int:
     return step
 
 
-# Replacement tokens per fault kind. Each yields exactly its label when put in
-# an otherwise valid line: the first three are missing-field shapes, then six
-# malformed addresses, seven non-numeric statuses and seven malformed requests.
-_BAD_ADDRESSES = ("999.{a}.{b}", "{a}.{b}.{c}", "{a}.{b}.{c}.{d}.{a}", "abc.def.ghi.jkl", "{a}.{b}.{c}.256", "-")
-_BAD_STATUSES = ("abc", "OK", "2OO", "20x", "-", "N/A", "200.0")
-_BAD_REQUESTS = (
-    "GET",
-    "GET {p}",
-    "get {p} HTTP/1.1",
-    "get {p}",
-    "{p} HTTP/1.1",
-    "GET {p} HTTP/1.1 extra",
-    "GET {p} HTTPS/1.1",
-)
-
-
-def _fmt(template: str, parts: Mapping[str, Column]) -> Column:
-    """Fills ``{name}`` slots of a template with columns."""
-    pieces, rest = [], template
-    while "{" in rest:
-        before, _, after = rest.partition("{")
-        name, _, rest = after.partition("}")
-        pieces += [F.lit(before), parts[name]]
-    pieces.append(F.lit(rest))
-    return F.concat(*pieces)
-
-
-def _choose(index: Column, options: Sequence[Column]) -> Column:
-    expr = options[-1]
-    for i in range(len(options) - 2, -1, -1):
-        expr = F.when(index == i, options[i]).otherwise(expr)
-    return expr
+def _one_of(index: Column, ways: Sequence[Column]) -> Column:
+    return F.get(F.array(*ways), index.cast("int"))
+
+
+def _broken_line(line: Column, kind: Column, seed: int, key: Column) -> Column:
+    """``line`` with the one field broken that ``kind`` names; all else stays.
+
+    Each break goes against one rule of the line's grammar: a line has all its
+    fields, an address has four numbers up to 255, a status has only digits,
+    and a request has a method in capitals, a path and a protocol version.
+    """
+    fields = [F.regexp_extract(line, _RENDERED, i) for i in range(1, 6)]
+    address, names_and_time, request, status, rest = fields
+
+    # The writer stopped in mid-line, at or before the end of the timestamp.
+    words = F.split(F.concat(address, names_and_time), " ", 4)
+    torn = F.array_join(F.slice(words, 1, (_pick(seed, key, "torn", 4) + 1).cast("int")), " ")
+
+    at = _pick(seed, key, "octet", 4)
+    octets = F.split(address, r"\.")
+    too_large = F.transform(octets, lambda x, i: F.when(i == at, (x.cast("int") + 256).cast("string")).otherwise(x))
+    bad_address = F.array_join(_one_of(_pick(seed, key, "address", 2), [too_large, F.slice(octets, 1, 3)]), ".")
+
+    letter = F.char(_pick(seed, key, "letter", 26) + ord("a"))
+    bad_status = F.overlay(status, letter, F.pmod(F.xxhash64(key), F.length(status)).cast("int") + 1, F.lit(1))
+
+    no_method = F.regexp_replace(request, "^[A-Z]+", "")
+    no_version = F.substring_index(request, "HTTP/", 1)
+    bad_request = _one_of(_pick(seed, key, "request", 3), [no_method, F.lower(request), no_version])
+
+    def joined(address: Column, request: Column, status: Column) -> Column:
+        return F.concat(address, names_and_time, F.lit(' "'), request, F.lit('" '), status, rest)
+
+    missing_field, invalid_ipv4, non_numeric_status, malformed_request = FAULT_KINDS
+    return (
+        F.when(kind == missing_field, torn)
+        .when(kind == invalid_ipv4, joined(bad_address, request, status))
+        .when(kind == non_numeric_status, joined(address, request, bad_status))
+        .when(kind == malformed_request, joined(address, bad_request, status))
+        .otherwise(line)
+    )
 
 
 def inject_log_faults(
@@ -134,13 +142,12 @@ def inject_log_faults(
     seed: int = 7,
     ratio: tuple[int, int] = (1, 10),
 ) -> DataFrame:
-    """Corrupts an exact share of valid log lines numbered ``0..total-1``.
+    """Corrupts an exact share of valid, rendered log lines numbered ``0..total-1``.
 
     Rows map to positions by ``id * step mod total`` (a permutation, so faults
     spread over the whole log); the first positions take the fault quotas in
-    kind order. A fault line is rebuilt from the row's address and time with
-    one field broken, picked among the kind's variants by hash; untouched lines
-    pass unchanged. Output: ``id, line, injected`` (the kind or ``valid``).
+    kind order. A fault line keeps all but the one field that its kind breaks;
+    other lines pass unchanged. Output: ``id, line, injected`` (the kind or ``valid``).
     """
     quotas = fault_quotas(total, ratio)
     step = _coprime_step(total)
@@ -153,63 +160,13 @@ def inject_log_faults(
     for name, lo, hi in reversed(bounds):
         kind = F.when((pos >= lo) & (pos < hi), F.lit(name)).otherwise(kind)
 
-    line = F.col(line_col)
-    ident = F.col(id_col)
-    ip = F.regexp_extract(line, r"\A\s*(\S+)", 1)
-    ip = F.when(ip.rlike(IPV4), ip).otherwise(F.lit("10.0.0.1"))
-    ts = F.regexp_extract(line, r"\[([^\]]*)\]", 1)
-    ts = F.when(ts.rlike(_SAFE_TIME), ts).otherwise(F.lit(_FALLBACK_TIME))
-    parts = {tag: (_pick(seed, ident, tag, 250) + 1).cast("string") for tag in "abcd"}
-    parts["p"] = F.concat(F.lit("/r/"), ident.cast("string"))
-    request = F.concat(F.lit("GET /r/"), ident.cast("string"), F.lit(" HTTP/1.1"))
-    nbytes = _pick(seed, ident, "bytes", 5000).cast("string")
-
-    def line_of(ip_: Column, stamp: Column | None, req: Column, status: Column, size: Column | None) -> Column:
-        cols = [ip_, F.lit("-"), F.lit("-")]
-        if stamp is not None:
-            cols.append(F.concat(F.lit("["), stamp, F.lit("]")))
-        cols += [F.concat(F.lit('"'), req, F.lit('"')), status]
-        if size is not None:
-            cols.append(size)
-        return F.concat_ws(" ", *cols)
-
-    missing = [
-        line_of(ip, ts, request, F.lit("200"), None),
-        F.concat_ws(" ", ip, F.lit("-"), F.concat(F.lit("["), ts, F.lit("]")), F.concat(F.lit('"'), request, F.lit('"')), F.lit("200"), nbytes),
-        line_of(ip, None, request, F.lit("200"), nbytes),
-    ]
-    bad_ip = [line_of(_fmt(t, parts), ts, request, F.lit("200"), nbytes) for t in _BAD_ADDRESSES]
-    bad_status = [line_of(ip, ts, request, F.lit(s), nbytes) for s in _BAD_STATUSES]
-    bad_request = [line_of(ip, ts, _fmt(t, parts), F.lit("200"), nbytes) for t in _BAD_REQUESTS]
-    variants = {
-        FAULT_KINDS[0]: missing,
-        FAULT_KINDS[1]: bad_ip,
-        FAULT_KINDS[2]: bad_status,
-        FAULT_KINDS[3]: bad_request,
-    }
-    corrupted = F.col(line_col)
-    for name, options in variants.items():
-        corrupted = F.when(
-            F.col("injected") == name, _choose(_pick(seed, ident, name, len(options)), options)
-        ).otherwise(corrupted)
-    return df.select(id_col, line_col, kind.alias("injected")).select(
-        id_col, corrupted.alias(line_col), "injected"
-    )
+    marked = df.select(id_col, line_col, kind.alias("injected"))
+    return marked.select(id_col, _broken_line(F.col(line_col), F.col("injected"), seed, F.col(id_col)).alias(line_col), "injected")
 
 
-# Value pools of synthesized requests.
-_METHODS = ("GET", "GET", "GET", "GET", "POST", "POST", "PUT", "DELETE", "HEAD")
-_PATHS = ("/", "/index.html", "/products/{n}", "/api/v1/items/{n}", "/search?q=item{n}", "/cart", "/login", "/static/app.js")
-_STATUSES = ("200", "200", "200", "200", "200", "201", "204", "301", "302", "304", "400", "401", "403", "404", "500", "502", "503")
-_REFERERS = ("-", "https://www.example.com/", "https://search.example.org/?q=shop", "https://news.example.net/item")
-_AGENTS = (
-    "Mozilla/5.0 (X11; Linux x86_64) Firefox/125.0",
-    "Mozilla/5.0 (Windows NT 10.0; Win64; x64) Chrome/124.0",
-    "curl/8.5.0",
-    "python-requests/2.31.0",
-)
-_START = datetime(2026, 3, 1)
-_SPAN_SECONDS = 28 * 86400
+#: Synthesized lines are this many to a second, in order of their ids.
+LINES_PER_SECOND = 100
+_FIRST_SECOND = datetime(2000, 1, 1)
 
 
 def _weighted_prefixes(spark: SparkSession, lookup: DataFrame, key: str, weights: Mapping[str, int] | None) -> DataFrame:
@@ -257,26 +214,29 @@ def synthesize_access_log(
     ).withColumn("_bucket", F.floor(F.col("_draw") / width))
     chosen = draws.join(buckets, "_bucket").where((F.col("_draw") >= F.col("lo")) & (F.col("_draw") < F.col("hi")))
 
-    def pool(tag: str, values: Sequence[str]) -> Column:
-        index = _pick(seed, ident, tag, len(values))
-        return _choose(index, [_fmt(v, {"n": (_pick(seed, ident, "n", 100000)).cast("string")}) for v in values])
+    def pick(tag: str, n: int) -> Column:
+        return _pick(seed, ident, tag, n)
 
-    stamp = F.date_format(
-        F.timestamp_add("SECOND", _pick(seed, ident, "time", _SPAN_SECONDS), F.lit(_START).cast("timestamp_ntz")),
-        "dd/MMM/yyyy:HH:mm:ss",
-    )
-    has_tail = _pick(seed, ident, "tail", 4) != 0
+    def power_of_two(tag: str, n: int) -> Column:
+        return F.pow(F.lit(2), pick(tag, n)).cast("long")
+
+    # Low page numbers are asked for most, so counts per page have hot keys.
+    page = F.concat(F.lit("/page/"), F.pmod(pick("page", 1 << 20), power_of_two("heat", 20)).cast("string"))
+    # One line in eight has any status there is, so that every class occurs.
+    status = F.when(pick("odd status", 8) == 0, pick("status", 500) + 100).otherwise(200)
+    stamp = F.timestamp_add("SECOND", F.floor(ident / LINES_PER_SECOND), F.lit(_FIRST_SECOND).cast("timestamp_ntz"))
+    has_tail = pick("tail", 4) != 0
     fields = chosen.select(
         "id",
-        F.concat(F.col("prefix"), F.lit("."), (_pick(seed, ident, "host", 254) + 1).cast("string")).alias("ip"),
+        F.concat(F.col("prefix"), F.lit("."), (pick("host", 254) + 1).cast("string")).alias("ip"),
         F.lit("-").alias("ident"),
         F.lit("-").alias("user"),
-        F.concat(stamp, F.lit(" +0000")).alias("timestamp"),
-        F.concat_ws(" ", pool("method", _METHODS), pool("path", _PATHS), F.lit("HTTP/1.1")).alias("request"),
-        pool("status", _STATUSES).alias("status"),
-        _pick(seed, ident, "bytes", 98305).cast("string").alias("bytes"),
-        F.when(has_tail, pool("referer", _REFERERS)).alias("referer"),
-        F.when(has_tail, pool("agent", _AGENTS)).alias("agent"),
+        F.concat(F.date_format(stamp, "dd/MMM/yyyy:HH:mm:ss"), F.lit(" +0000")).alias("timestamp"),
+        F.concat(F.when(pick("write", 10) == 0, "POST ").otherwise("GET "), page, F.lit(" HTTP/1.1")).alias("request"),
+        status.cast("string").alias("status"),
+        power_of_two("size", 24).cast("string").alias("bytes"),
+        F.when(has_tail, F.lit("-")).alias("referer"),
+        F.when(has_tail, F.concat(F.lit("load-test/"), pick("agent", 50).cast("string"))).alias("agent"),
     )
     lines = render_access_log(fields, keep=["id"])
     return inject_log_faults(lines, total, seed=seed).select("id", "line")

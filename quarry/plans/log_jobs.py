@@ -15,16 +15,17 @@ from quarry.operators import logs, synth
 from quarry.operators.contracts import audit_lookup
 from quarry.plans import log_report
 from quarry.sources.catalog import read_named, table_path
-from quarry.sources.files import bare_path, bare_path_text, read_log_lines, spread_over_cores
+from quarry.sources.files import bare_path, bare_path_text, read_log_lines
 from quarry.sources.workspace import checkpointed, fresh_folder
 from quarry.streaming import logs as streaming
 
 TOP_N = 10
 SYNTH_SEED = 42
+STREAM_FILES_PER_BATCH = 1_000
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return spread_over_cores(read_named(spark, root, "access_log"))
+    return read_named(spark, root, "access_log")
 
 
 def _lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -173,10 +174,6 @@ def synthetic_load_test(spark: SparkSession, root: str) -> DataFrame:
     return log_report.country_report(read_log_lines(spark, f"{out}/log"), _lookup(spark, root), f"{out}/report", TOP_N)
 
 
-def _slots(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
-
-
 def _stream_source(spark: SparkSession, root: str) -> tuple[str, str]:
     """Folder and file-name pattern a stream watches for the log: the table's
     own folder when ``access_log.parquet`` is a folder of part files, else the
@@ -207,7 +204,7 @@ def stream_country_counts(spark: SparkSession, root: str) -> DataFrame:
     return _run_stream(
         lambda: streaming.stream_country_counts(
             spark, source, _lookup(spark, root), f"{work}/out", f"{work}/checkpoint",
-            pattern=pattern, spread_to=_slots(spark),
+            pattern=pattern, max_files_per_trigger=STREAM_FILES_PER_BATCH,
         ),
         f"{work}/out",
         spark,
@@ -220,7 +217,7 @@ def stream_label_counts(spark: SparkSession, root: str) -> DataFrame:
     source, pattern = _stream_source(spark, root)
     return _run_stream(
         lambda: streaming.stream_label_counts(
-            spark, source, f"{work}/out", f"{work}/checkpoint", pattern=pattern, spread_to=_slots(spark)
+            spark, source, f"{work}/out", f"{work}/checkpoint", pattern=pattern, max_files_per_trigger=STREAM_FILES_PER_BATCH
         ),
         f"{work}/out",
         spark,
@@ -233,7 +230,7 @@ def stream_parsed_log(spark: SparkSession, root: str) -> DataFrame:
     source, pattern = _stream_source(spark, root)
     return _run_stream(
         lambda: streaming.stream_parsed_log(
-            spark, source, f"{work}/out", f"{work}/checkpoint", pattern=pattern, spread_to=_slots(spark)
+            spark, source, f"{work}/out", f"{work}/checkpoint", pattern=pattern, max_files_per_trigger=STREAM_FILES_PER_BATCH
         ),
         f"{work}/out",
         spark,

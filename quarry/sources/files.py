@@ -195,14 +195,3 @@ def read_partitioned(
     if schema is not None:
         df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     return df
-
-
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Spreads a batch input that arrives in fewer splits than the session has
-    task slots (say one small file of one row group) over all of them, so a
-    CPU-heavy stage such as log parsing is not left to one task. Inputs that
-    already have enough splits, and streams, are returned unchanged."""
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
