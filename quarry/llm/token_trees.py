@@ -33,12 +33,12 @@ _FIRST_REACH = 64
 
 def _pieces(own: BytePairCodec, text: str) -> tuple[np.ndarray, np.ndarray]:
     """Characters and tokens of each pre-token of ``text``; special tokens are pieces of their own."""
-    chars, tokens = [], []
+    chars, id_bytes = [], []
     for i, part in enumerate(own.parts(text)):
         pieces = [part] if i % 2 else pre_tokens(part)
         chars += map(len, pieces)
-        tokens += [1] if i % 2 else [len(own.packed[piece]) // 4 for piece in pieces]
-    return np.array(chars, np.int32), np.array(tokens, np.int32)
+        id_bytes += [4] if i % 2 else map(len, map(own.packed.__getitem__, pieces))
+    return np.array(chars, np.int32), np.array(id_bytes, np.int32) // 4
 
 
 class TokenTree:
