@@ -3,9 +3,11 @@
 The categories (0/1 label columns) are predicted one after another. Each
 classifier sees which words a text holds and the probabilities of the earlier
 categories. While training, those are predicted out of fold, so that a later
-classifier learns from predictions as good as it gets later on. L1
-regularisation leaves weight only on words that tell, so a long text isn't
-judged by its length, and scoring is a short Spark expression.
+classifier learns from predictions as good as it gets later on. Words are chosen
+by how strongly they go with a label, not by how common they are: the telling
+words of a language with few documents are rare. L1 regularisation leaves weight
+only on words that tell, so a long text isn't judged by its length, and scoring
+is a short Spark expression.
 """
 
 from __future__ import annotations
@@ -53,6 +55,22 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def _strength(both: Column, held: Column, labelled: int, total: int) -> Column:
+    """The likelihood-ratio statistic (G) of a word and a label: ``held`` of
+    ``total`` rows hold the word, ``labelled`` have the label, ``both`` do both."""
+
+    def term(seen: Column, word_rows: Column, label_rows: int) -> Column:
+        return F.when(seen > 0, seen * F.log(seen * total / (word_rows * label_rows))).otherwise(0.0)
+
+    rest, unlabelled = total - held, total - labelled
+    return 2 * (
+        term(both, held, labelled)
+        + term(held - both, held, unlabelled)
+        + term(labelled - both, rest, labelled)
+        + term(rest - labelled + both, rest, unlabelled)
+    )
+
+
 def _constant(listed: Sequence[str]) -> Column:
     """An array of words (which hold no blanks) that Spark plans as one constant, however many they are."""
     return F.split(F.lit(" ".join(listed)), " ")
@@ -64,6 +82,11 @@ class ToxicityChain:
     At most ``max_rows`` labelled documents are used, chosen by a hash of their
     id. Rows with a null id or label are left out. Without any, every
     probability is 0.
+
+    A word counts for a category when their G statistic is at least
+    ``strength``; 15 is reached by chance about once in 10,000 words. ``penalty``
+    is the L1 penalty on the log-likelihood summed over all rows, so a word needs
+    the same number of rows to get a weight, however many rows there are.
     """
 
     def __init__(
@@ -75,7 +98,8 @@ class ToxicityChain:
         text_column: str = "text",
         max_rows: int = 4_000,
         folds: int = 3,
-        penalty: float = 0.006,
+        strength: float = 15.0,
+        penalty: float = 1.0,
     ):
         chosen = (
             labels.select(F.col(id_column).alias("id"), F.array(*(F.col(c).cast("int") for c in categories)).alias("labels"))
@@ -85,9 +109,12 @@ class ToxicityChain:
         )
         texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
         sample = checkpointed(texts.join(F.broadcast(chosen), "id").limit(max_rows).select("labels", F.array_distinct(words(F.col("text"))).alias("words")))
-        # A word in a smaller share of the rows than the penalty has weight 0 in any case.
-        held = sample.select(F.explode("words").alias("word")).groupBy("word").count()
-        self.words = sorted(r.word for r in held.where(F.col("count") >= penalty * sample.count()).collect())
+        counts = [F.count(F.lit(1)).alias("held"), *(F.sum(F.col("labels")[c]).alias(f"both_{c}") for c in range(len(categories)))]
+        total, *labelled = (n or 0 for n in sample.agg(*counts).first())
+        held = sample.select("labels", F.explode("words").alias("word")).groupBy("word").agg(*counts)
+        tells = F.array(*(_strength(F.col(f"both_{c}"), F.col("held"), n, total) >= strength for c, n in enumerate(labelled)))
+        telling = sorted(held.select("word", tells.alias("tells")).where(F.array_contains("tells", True)).collect())
+        self.words = [r.word for r in telling]
         place = {word: i for i, word in enumerate(self.words)}
         known = _constant(self.words)
         rows = sample.select("labels", F.array_intersect("words", known).alias("words")).collect()
@@ -103,11 +130,19 @@ class ToxicityChain:
             if not len(rows):
                 self.weights.append(np.append(np.zeros(seen), -30.0))
                 continue
+            used = np.array([i for i, r in enumerate(telling) if r.tells[c]] + [*range(len(place), seen)], int)
+
+            def fitted(part: np.ndarray) -> np.ndarray:
+                w = np.zeros(seen + 1, np.float32)
+                if part.any():
+                    w[np.append(used, seen)] = fit_relaxed(x[part][:, used], y[part, c], penalty / part.sum())
+                return w
+
             if c < len(categories) - 1:
                 for k in range(folds):
-                    w = fit_relaxed(x[fold != k, :seen], y[fold != k, c], penalty) if (fold != k).any() else np.zeros(seen + 1)
+                    w = fitted(fold != k)
                     x[fold == k, seen] = _sigmoid(x[fold == k, :seen] @ w[:-1] + w[-1])
-            self.weights.append(fit_relaxed(x[:, :seen], y[:, c], penalty))
+            self.weights.append(fitted(fold >= 0))
 
     def probabilities(self, text: Column) -> Column:
         """``array<double>``: the probability of each category in order. A null text has no words."""

@@ -99,3 +99,20 @@ def test_toxicity_on_held_out_rows(spark):
     assert all((r.p >= 0.5) == bool(r.toxic) for r in scored)
     empty = ToxicityChain(docs, labels.limit(0), ("toxic",))
     assert docs.select(empty.probabilities(docs.text)[0].alias("p")).agg({"p": "max"}).first()[0] == pytest.approx(0, abs=1e-6)
+
+
+def test_rare_toxic_words_are_learnt(spark):
+    # Made-up texts: each of twelve insults stands in 6 of 2,000 labelled rows.
+    rng = np.random.default_rng(5)
+    insults = [f"{word}{end}" for word in ("grumble", "snark", "blöd", "bête") for end in ("fool", "kopf", "tête")]
+    rows = []
+    for i in range(2400):
+        text = list(rng.choice([f"w{j}" for j in range(300)], 30))
+        toxic = i < 72 or i >= 2300
+        if toxic:
+            text[3] = insults[i % 12]
+        rows.append((i, " ".join(text), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    chain = ToxicityChain(docs, docs.where("doc_id < 2000"))
+    scored = docs.where("doc_id >= 2000").select("toxic", chain.probabilities(docs.text)[0].alias("p")).collect()
+    assert all((r.p >= 0.5) == bool(r.toxic) for r in scored)
