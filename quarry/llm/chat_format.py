@@ -5,13 +5,14 @@ turns in alternation, ending with the assistant. Dynamic programming over that
 automaton finds the cheapest way to make a chat legal: merge a turn into the one
 before, give it another role, or insert an empty turn.
 
-Long chats are cut into blocks by turn number. A block is summed up by its
-cheapest cost between any two states, so blocks combine without their turns, and
-no task ever holds a whole chat that grows without bound.
+Long chats are cut into blocks by turn number, and where numbers repeat or are
+missing, by the turns' places in order. A block is summed up by its cheapest cost
+between any two states, so blocks combine without their turns, and no task ever
+holds a whole chat that grows without bound.
 
 Turns without a number come last in their chat. Turns with equal numbers keep
 the order of their roles and texts, so repeated rows stand side by side and
-merge. A null or unknown role always costs a new label. Null texts render as
+merge; in more than one block of them, texts are in order of their beginnings. A null or unknown role always costs a new label. Null texts render as
 empty ones. Turns without a chat id form one chat.
 """
 
@@ -23,6 +24,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.synth import dense_ids
+from quarry.sources.workspace import checkpointed
+
 ROLES = ("system", "user", "assistant")
 MERGE, INSERT, RELABEL = 1, 2, 3
 
@@ -123,6 +127,22 @@ def _repairs(roles: pa.Array, borders: pa.Array) -> pa.Array:
     return pa.array(repaired, pa.list_(pa.struct(kinds)))
 
 
+def _cut_crowded(rows: DataFrame, block: int) -> DataFrame:
+    """``rows`` with every part of more than ``block`` rows cut into slices of at most that many."""
+    crowded = checkpointed(rows.groupBy("part").count().where(F.col("count") > block).select("part"))
+    if crowded.isEmpty():
+        return rows
+    # Broadcast, as a shuffle would bring each crowded part to one task; there is at most one for every `block` rows.
+    crowded = F.broadcast(crowded)
+    # The sort keys are short, as samples of them go to the driver. The last one tells equal rows apart, so they spread over tasks.
+    keyed = rows.join(crowded, "part", "left_semi").select(
+        "*", F.substring("text", 1, 64).alias("beginning"), F.xxhash64("text").alias("hash"), F.monotonically_increasing_id().alias("row")
+    )
+    placed = dense_ids(keyed, ["part", "turn", "role", "beginning", "hash", "row"], "place")
+    part = F.struct("part.chat", "part.block", F.floor(F.col("place") / block).alias("slice"))
+    return rows.join(crowded, "part", "left_anti").unionByName(placed.select(part.alias("part"), "turn", "role", "text"))
+
+
 def formatted_chats(
     turns: DataFrame,
     chat_column: str = "conv_id",
@@ -136,15 +156,20 @@ def formatted_chats(
     turns added next to it) and ``rendered``. A chat's ``rendered`` strings, in
     order of ``position``, join to the formatted chat.
 
-    ``block`` is how many turn numbers one task holds at a time.
+    ``block`` is how many turns of a chat are held at a time.
     """
     number = F.col(turn_column)
     rows = turns.select(
-        F.struct(F.col(chat_column).alias("chat"), F.coalesce(F.floor(number / block), F.lit((1 << 62))).alias("block")).alias("part"),
+        F.struct(
+            F.col(chat_column).alias("chat"),
+            F.coalesce(F.floor(number / block), F.lit((1 << 62))).alias("block"),
+            F.lit(0).cast("bigint").alias("slice"),
+        ).alias("part"),
         number.alias("turn"),
         F.col(role_column).alias("role"),
         F.col(text_column).alias("text"),
     )
+    rows = _cut_crowded(rows, block)
 
     block_costs = F.arrow_udf(_block_costs, "array<array<bigint>>")
     block_borders = F.arrow_udf(_block_borders, "array<struct<start: int, end: int, last: boolean>>")
@@ -154,7 +179,7 @@ def formatted_chats(
         return rows.groupBy("part").agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("turns"))
 
     costs = blocks("turn", "role").select("part", block_costs("turns.role").alias("costs"))
-    chats = costs.groupBy("part.chat").agg(F.sort_array(F.collect_list(F.struct("part.block", "part", "costs"))).alias("blocks"))
+    chats = costs.groupBy("part.chat").agg(F.sort_array(F.collect_list(F.struct("part", "costs"))).alias("blocks"))
     borders = chats.select(F.explode(F.arrays_zip(F.col("blocks.part").alias("part"), block_borders("blocks.costs").alias("border"))).alias("b"))
     planned = blocks("turn", "role", "text").join(borders.select("b.part", "b.border"), "part")
     repaired = planned.select("part", "turns", repairs("turns.role", "border").alias("repairs"))
@@ -166,7 +191,7 @@ def formatted_chats(
     return each.select(
         F.col("part.chat").alias(chat_column),
         F.col("t.turns.turn").alias(turn_column),
-        F.struct("part.block", "at").alias("position"),
+        F.struct("part.block", "part.slice", "at").alias("position"),
         F.col("t.turns.role").alias("role"),
         F.col("t.repairs.role").alias("repaired_role"),
         F.col("t.repairs.merged").alias("merged"),

@@ -66,6 +66,26 @@ def test_odd_chats(spark):
     assert chat_format.formatted_chats(turns.limit(0)).count() == 0
 
 
+def test_blocks_stay_small_where_turn_numbers_repeat(spark):
+    # Made-up turns without a chat id, with few turn numbers or none, and many equal rows.
+    rng = random.Random(6)
+    rows = [(None, rng.choice([0, 1, None]), rng.choice(["user", "assistant", None]), rng.choice(["a", "b", None])) for _ in range(400)]
+    rows += [(1, t, ["user", "assistant"][t % 2], f"t{t}") for t in range(30)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+
+    def formatted(block):
+        return chat_format.formatted_chats(turns, block=block).orderBy("conv_id", "position").collect()
+
+    def cost(found):
+        return sum(r.merged * chat_format.MERGE + r.n_inserted * chat_format.INSERT + (r.role != r.repaired_role) * chat_format.RELABEL for r in found)
+
+    small, whole = formatted(7), formatted(1000)
+    assert max(r.position["at"] for r in small) < 7
+    assert [(r.conv_id, r.turn, r.role) for r in small] == [(r.conv_id, r.turn, r.role) for r in whole]
+    assert cost(small) == cost(whole)
+    assert "".join(r.rendered for r in small if r.conv_id) == "".join(r.rendered for r in whole if r.conv_id)
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
