@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.words import words
-from quarry.sources.workspace import checkpointed
+from quarry.sources.workspace import checkpointed, with_row_keys
 
 #: The bitmap has 2**10 to 2**26 bits (8 MB), about 64 for each benchmark window while that lasts.
 BITMAP_BITS = (10, 26)
@@ -116,8 +116,9 @@ def contamination(
     )
 
 
-def without_contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the documents in which a benchmark window occurs. All
-    rows of such an id go, those without an id included."""
-    hit = contamination(docs, benchmark, id_column, **options).where("n_hit > 0").select(F.col(id_column).alias("hit_id")).distinct()
-    return docs.join(hit, F.col(id_column).eqNullSafe(F.col("hit_id")), "left_anti")
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """``docs`` without the rows in which a benchmark window occurs. Each row is
+    judged by its own text, whether its id is missing, repeated or neither."""
+    keyed, key = with_row_keys(docs)
+    hit = contamination(keyed, benchmark, key, **options).where("n_hit > 0").select(key)
+    return keyed.join(hit, key, "left_anti").select(docs.columns)

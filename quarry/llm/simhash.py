@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.components import components
-from quarry.sources.workspace import checkpointed
+from quarry.sources.workspace import checkpointed, with_row_keys
 
 
 def simhash(text: bytes, words_per_shingle: int) -> int:
@@ -135,12 +135,12 @@ def near_duplicates(
     )
 
 
-def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with only the smallest id of each group of near duplicates, and
-    one row of it. Rows without an id all stay, as nothing tells them apart."""
-    groups = near_duplicates(docs, id_column, **options)
-    dropped = groups.where(F.col(id_column) != F.col("component_id")).select(id_column).distinct()
-    unnamed = F.when(F.col(id_column).isNull(), F.monotonically_increasing_id())
-    taken = {c.lower() for c in docs.columns}
-    number = next(name for i in range(len(taken) + 1) if (name := f"row_{i}") not in taken)
-    return docs.join(dropped, id_column, "left_anti").withColumn(number, unnamed).dropDuplicates([id_column, number]).select(docs.columns)
+def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates: one with the
+    smallest id, or any if none has an id. Rows that share an id but not their
+    text are in different groups, and all stay."""
+    keyed, key = with_row_keys(docs)
+    order = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.col(key).alias("row"))
+    groups = near_duplicates(keyed.select(order.alias("place"), F.col(text_column).alias("text")), "place", "text", **options)
+    first = groups.where("place.row = component_id.row").select(F.col("place.row").alias(key))
+    return keyed.join(first, key, "left_semi").select(docs.columns)

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -44,3 +45,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     costs a re-read, not a recomputation."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def with_row_keys(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` with a number that no other row has, and that column's name. The
+    rows are saved with their numbers, so these stay the same whenever they are read."""
+    taken = {c.lower() for c in df.columns}
+    key = next(name for i in range(len(taken) + 1) if (name := f"row_{i}") not in taken)
+    folder = fresh_folder(df.sparkSession, "keyed")
+    df.withColumn(key, F.monotonically_increasing_id()).write.parquet(folder)
+    return df.sparkSession.read.parquet(folder), key

@@ -106,6 +106,19 @@ def test_clean_documents_stay(spark, docs):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 7, 8, 9]
 
 
+def test_rows_are_dropped_by_their_own_text(spark):
+    # Made-up rows: ids are missing or repeated, texts differ or are copies.
+    other, third = "a quiet morning in the harbour with no wind at all today", "seven green lamps hang above the narrow door of the inn"
+    rows = [(None, PASSAGE), (None, other), (None, other), (5, PASSAGE), (5, third), (5, other), (6, third)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, PASSAGE)], "item_id long, text string")
+    clean = decontamination.without_contaminated(docs, benchmark).collect()
+    assert sorted(map(str, clean)) == sorted(str(r) for r in docs.collect() if r.text != PASSAGE)
+    assert {(r.doc_id, r.text) for r in simhash.one_of_each_group(docs).collect()} == {(5, PASSAGE), (5, third), (5, other)}
+    unnamed = simhash.one_of_each_group(docs.where("doc_id is null")).collect()
+    assert sorted(r.text for r in unnamed) == sorted([PASSAGE, other])
+
+
 def test_token_ids_equal_the_library(spark, docs, data_dir):
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     plain.no_truncation()
