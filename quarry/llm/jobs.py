@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, chat_format, decontamination, language_id, licenses, neighbours, personal_data as pii, simhash, token_trees
+from quarry.llm import bpe, chat_format, collocations, decontamination, language_id, licenses, neighbours, personal_data as pii, polytope, simhash, token_trees
 from quarry.llm.toxicity import ToxicityChain
 from quarry.sources.catalog import read_named
 
@@ -129,3 +129,13 @@ def chat_formatting(spark: SparkSession, root: str) -> DataFrame:
 def page_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every web page, with text likelihoods learnt from ``documents``."""
     return language_id.identified_pages(read_named(spark, root, "pages"), language_id.learn_text_model(read_named(spark, root, "documents")))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's number of near duplicates, its group of them and whether it stands for the group."""
+    return polytope.near_duplicates(read_named(spark, root, "embeddings"), least_cosine=0.9)
+
+
+def word_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations.collocations(read_named(spark, root, "documents"), support=100, longest=5, top=2000)
