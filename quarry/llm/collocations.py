@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from quarry.sources.workspace import checkpointed
 
-_BLOCK_BYTES = 24 << 20  # text that a task works on at a time
+_BLOCK_BYTES = 10 << 20  # about as much text as a task works on at a time
 
 _lower = np.arange(256, dtype=np.uint8)
 _lower[65:91] += 32
@@ -54,11 +54,13 @@ class Words:
         runs = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(_lower[raw])).dictionary_encode()
         first = 0 if inside[0] else 1
         starts = edges[first:-1:2]
-        breaks = np.cumsum(kind == 2, dtype=np.int32)[starts]
+        breaks = np.searchsorted(starts, np.flatnonzero(kind == 2))  # the word after each
         self.vocabulary = runs.dictionary
         self.words = runs.indices.to_numpy()[first::2]
         #: Whether each word follows the one before it in the same piece.
-        self.follows = np.concatenate([[False], breaks[1:] == breaks[:-1]])[: len(starts)]
+        self.follows = np.ones(len(starts) + 1, bool)
+        self.follows[breaks] = False
+        self.follows = self.follows[:-1]
         spoken = languages.cast(pa.string()).dictionary_encode()
         self.languages = spoken.dictionary
         self.language = np.repeat(spoken.indices.to_numpy(), np.diff(np.searchsorted(starts, borders)))
@@ -70,18 +72,10 @@ class Words:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
-    held: list[pa.RecordBatch] = []
     for batch in batches:
-        held.append(batch)
-        if sum(b.nbytes for b in held) >= _BLOCK_BYTES:
-            yield _words(held)
-            held = []
-    if any(map(len, held)):
-        yield _words(held)
-
-
-def _words(batches: list[pa.RecordBatch]) -> Words:
-    return Words(*(c.combine_chunks() for c in pa.Table.from_batches(batches).columns))
+        rows = max(1, len(batch) * _BLOCK_BYTES // max(batch.nbytes, 1))
+        for start in range(0, len(batch), rows):
+            yield Words(*batch.slice(start, rows).columns)
 
 
 class HashSet:
