@@ -106,18 +106,10 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Every document's token count before and after its personal data is
     masked, and how many characters were encoded again for the second count."""
     docs, spec = read_named(spark, root, "documents"), bpe.tokenizer_file()
-    masks = F.transform(
-        pii.personal_spans(F.col("text"), pii.learn_potentials(docs)),
-        lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.concat(F.lit("<"), s["kind"], F.lit(">")).alias("replacement")),
-    )
-    counted = docs.select("doc_id", "text", masks.alias("masks"), token_trees.token_tree(F.col("text"), spec).alias("tree"))
-    masked = token_trees.edited(F.col("text"), F.col("tree"), F.col("masks"), spec)
-    return counted.select("doc_id", token_trees.token_count(F.col("tree")).alias("n_tokens"), F.size("masks").alias("n_edits"), masked.alias("masked")).select(
-        "doc_id",
-        "n_tokens",
-        "n_edits",
-        token_trees.token_count(F.col("masked.tree")).alias("n_tokens_masked"),
-        F.col("masked.encoded").alias("n_chars_encoded_again"),
+    potentials = pii.learn_potentials(docs)
+    counted = token_trees.counts_after_edits(F.col("text"), lambda text: pii.mask_edits(text, potentials), spec)
+    return docs.select("doc_id", counted.alias("c")).select(
+        "doc_id", "c.n_tokens", "c.n_edits", F.col("c.n_tokens_edited").alias("n_tokens_masked"), F.col("c.encoded").alias("n_chars_encoded_again")
     )
 
 

@@ -68,7 +68,7 @@ def _addresses(text: str) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """``(kind, start, end)`` of every pattern match, by kind (an index into ``KINDS``) and place."""
     found = [(0, a, b) for a, b in _addresses(text)[0]] if "@" in text else []
-    found += [(1, *m.span()) for m in _ips(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [(1, *m.span()) for m in _ips(text) if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split(".")))]
     for m in _cards(text):
         if len(m[0]) >= 16 and 16 <= len(d := _digits(m[0])) <= 19 and _passes_luhn(d):
             found.append((2, *m.span()))
@@ -197,16 +197,27 @@ def personal_spans(text: Column, counts: Mapping[str, list[int]]) -> Column:
     return spans(text)
 
 
+def mask_edits(text: str, counts: Mapping[str, list[int]]) -> list[tuple[int, int, str]]:
+    """``(start, end, replacement)`` for all personal data of a text, in order:
+    spans that overlap become one, named after the first."""
+    edits: list[tuple[int, int, str]] = []
+    for start, end, kind in sorted((a, b, k) for k, a, b, _ in find_spans(text, counts)):
+        if edits and start < edits[-1][1]:
+            edits[-1] = (edits[-1][0], max(end, edits[-1][1]), edits[-1][2])
+        else:
+            edits.append((start, end, f"<{KINDS[kind]}>"))
+    return edits
+
+
 def masked(text: Column, counts: Mapping[str, list[int]]) -> Column:
     """Each text with its personal data replaced by the kind in angle brackets; null stays null."""
 
     def mask(text: str) -> str:
-        parts, end = [], 0
-        for start, stop, kind in sorted((a, b, k) for k, a, b, _ in find_spans(text, counts)):
-            if start >= end:
-                parts += [text[end:start], f"<{KINDS[kind]}>"]
-            end = max(end, stop)
-        return "".join([*parts, text[end:]])
+        parts, at = [], 0
+        for start, end, name in mask_edits(text, counts):
+            parts += [text[at:start], name]
+            at = end
+        return "".join([*parts, text[at:]])
 
     @F.arrow_udf("string")
     def masks(texts: pa.Array) -> pa.Array:

@@ -15,7 +15,7 @@ out, and a null replacement deletes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -184,3 +184,24 @@ def edited(text: Column, tree: Column, edits: Column, spec: str) -> Column:
         return pa.StructArray.from_arrays([pa.array(new_texts, pa.string()), _trees(new_trees), pa.array(encoded, pa.int64())], ["text", "tree", "encoded"])
 
     return apply(text, tree, edits)
+
+
+def counts_after_edits(text: Column, edits_of: Callable[[str], Sequence[tuple[int, int, str]]], spec: str) -> Column:
+    """``struct<n_tokens, n_edits, n_tokens_edited, encoded>``: each text's token
+    count before and after the ``(start, end, replacement)`` edits that
+    ``edits_of`` finds in it, their number, and how many characters had to be
+    encoded for the second count. Trees are built and edited in one step, so only numbers leave it."""
+    fields = ("n_tokens", "n_edits", "n_tokens_edited", "encoded")
+
+    @F.arrow_udf(", ".join(f"{name} bigint" for name in fields))
+    def count(texts: pa.Array) -> pa.Array:
+        own, rows = codec(spec), np.empty((len(texts), len(fields)), np.int64)
+        for row, text in zip(rows, texts):
+            text = text.as_py() or ""
+            tree, edits = TokenTree.of(own, text), edits_of(text)
+            before = tree.n_tokens
+            encoded = apply_edits(own, tree, text, [dict(zip(("start", "end", "replacement"), e)) for e in edits])[1] if edits else 0
+            row[:] = before, len(edits), tree.n_tokens, encoded
+        return pa.StructArray.from_arrays([pa.array(column) for column in rows.T.copy()], list(fields))
+
+    return count(text)
