@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.functions.text import trim_whitespace
+from quarry.operators.profile import column_stats
 
 
 class ContractViolation(AssertionError):
@@ -70,16 +71,19 @@ def check_flights_contract(
 
     Expected rows and null delays default to the table's own values.
     """
-    measured = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.min("Year").alias("min_year"),
-        F.max("Year").alias("max_year"),
-        F.count_distinct("Year").alias("years"),
-        F.min("Month").alias("min_month"),
-        F.max("Month").alias("max_month"),
-        F.count_distinct("Month").alias("months"),
-        F.count_distinct("Carrier").alias("carriers"),
-        F.count_if(F.col("ArrDelay").isNull()).alias("null_delays"),
+    measured = column_stats(
+        df,
+        [
+            ("rows", "count", "Year"),
+            ("min_year", "min", "Year"),
+            ("max_year", "max", "Year"),
+            ("years", "count_distinct", "Year"),
+            ("min_month", "min", "Month"),
+            ("max_month", "max", "Month"),
+            ("months", "count_distinct", "Month"),
+            ("carriers", "count_distinct", "Carrier"),
+            ("null_delays", "null_count", "ArrDelay"),
+        ],
     )
     checks = [
         ("row_count", F.col("rows") if expected_rows is None else expected_rows, F.col("rows")),

@@ -61,9 +61,9 @@ def log_records(df: DataFrame, col: str = "line") -> DataFrame:
     """Every logical line with its label and all parsed fields.
 
     Splitting and the one whole-line regular-expression pass run inside a
-    single generator, so a later filter on the label cannot make Catalyst
-    repeat the expensive match. The field tests then run once each, in their
-    own projection, and the label and derived values read their results.
+    single generator, and the label comes out of a second one. A later filter
+    on the label stays above both, so Catalyst can't copy the match or the
+    field tests into it: each pattern runs once per line.
     Columns: the carried ones, ``seq``, ``col``, then label, ip, ident, user,
     timestamp, request, status, bytes, referer, agent, method, endpoint,
     status_code and prefix (the /24 key when the ip is a valid dotted quad).
@@ -80,7 +80,7 @@ def log_records(df: DataFrame, col: str = "line") -> DataFrame:
     )
     fields = exploded.select(*carried, "seq", col, *shape_fields(F.col(_PARTS)))
     checked = fields.select("*", *field_checks())
-    labelled = checked.select("*", label_of_checks().alias("label"))
+    labelled = checked.select("*", F.inline(F.array(F.struct(label_of_checks().alias("label")))))
     return labelled.select("*", *values_of_label()).select(*carried, "seq", col, *RECORD_COLUMNS)
 
 
@@ -249,14 +249,16 @@ def unique_clients_by_country(enriched: DataFrame) -> DataFrame:
     return resolved_records(enriched).groupBy("country").agg(approx_distinct(F.col("ip")).alias("clients_estimate"))
 
 
-def enrich_all_lines(records: DataFrame, lookup: DataFrame, key: str = "prefix", value: str = "country") -> DataFrame:
-    """Every logical line of ``log_records`` with ``country`` for valid ones.
+def totals_by_country(per_prefix: DataFrame, lookup: DataFrame, key: str = "prefix", value: str = "country") -> DataFrame:
+    """Sums of every count in ``per_prefix`` (``prefix`` and counts) per resolved
+    country, with one row (null country) for all prefixes without one.
 
-    Rejected lines join on a null key and so never match.
+    The lookup is joined to counted prefixes, never to single lines.
     """
-    dim = lookup.select(F.col(key).alias("_key"), F.col(value).alias("country"))
-    keyed = records.withColumn("_key", F.when(F.col("label") == VALID, F.col("prefix")))
-    return keyed.join(dim, "_key", "left").drop("_key")
+    counts = [c for c in per_prefix.columns if c != "prefix"]
+    dim = lookup.select(F.col(key).alias("prefix"), F.col(value).alias("_country"))
+    country = F.when(resolved(F.col("_country")), F.col("_country")).alias("country")
+    return per_prefix.join(dim, "prefix", "left").groupBy(country).agg(*[F.sum(c).alias(c) for c in counts])
 
 
 def log_summary(records: DataFrame, lookup: DataFrame, key: str = "prefix", value: str = "country") -> DataFrame:
@@ -265,17 +267,17 @@ def log_summary(records: DataFrame, lookup: DataFrame, key: str = "prefix", valu
 
     Columns: ``country``, ``input_lines`` (source rows), ``logical_lines``,
     ``valid_lines`` and ``rejected_lines``. Counting, rejects and the funnel
-    all read this small table, so the log is scanned and parsed once.
+    all read this small table, so the log is scanned and parsed once. Lines are
+    counted per prefix first; rejected ones have none.
     """
-    enriched = enrich_all_lines(records, lookup, key, value)
     is_valid = F.col("label") == VALID
-    group = F.when(is_valid & resolved(F.col("country")), F.col("country")).alias("country")
-    return enriched.groupBy(group).agg(
+    per_prefix = records.groupBy(F.when(is_valid, F.col("prefix")).alias("prefix")).agg(
         F.count_if(F.col("seq") == 0).cast("long").alias("input_lines"),
         F.count(F.lit(1)).alias("logical_lines"),
         F.count_if(is_valid).cast("long").alias("valid_lines"),
         F.count_if(~is_valid).cast("long").alias("rejected_lines"),
     )
+    return totals_by_country(per_prefix, lookup, key, value)
 
 
 def counts_from_summary(summary: DataFrame) -> DataFrame:

@@ -12,6 +12,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.sources.listing import MIB, stored_bytes
+from quarry.sources.workspace import checkpointed
+
 # Raw flights column names and their canonical names.
 CANONICAL_RENAMES = {"YEAR": "Year", "MONTH": "Month", "AIRLINE": "Carrier", "ARRIVAL_DELAY": "ArrDelay"}
 
@@ -122,21 +125,16 @@ def missingness_by_flags(df: DataFrame, col: str, flags: Sequence[str], name: st
     ).orderBy(*[F.col(f).asc_nulls_first() for f in flags])
 
 
-def table_overview(df: DataFrame) -> DataFrame:
-    """One row: ``rows``, ``columns``, ``input_bytes`` and ``input_mb``.
-
-    ``df`` must be a direct file scan. Rows and stored bytes come from the
-    same pass: rows are counted per data file (Parquet answers from its
-    footers) and each file's size is read off Spark's ``_metadata`` column.
-    """
-    per_file = df.groupBy(F.col("_metadata.file_path")).agg(
-        F.count(F.lit(1)).alias("rows"), F.max("_metadata.file_size").alias("bytes")
-    )
-    return per_file.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"),
+def table_overview(df: DataFrame, path: str | Sequence[str]) -> DataFrame:
+    """One row: ``rows``, ``columns``, ``input_bytes`` and ``input_mb`` of the
+    table stored at ``path``. All its data files count, also those without rows."""
+    held = stored_bytes(df.sparkSession, path).first().input_bytes
+    return df.agg(
+        F.count(F.lit(1)).alias("rows"),
         F.lit(len(df.columns)).cast("int").alias("columns"),
-        F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("input_bytes"),
-    ).withColumn("input_mb", F.col("input_bytes") / F.lit(1048576.0))
+        F.lit(held).cast("long").alias("input_bytes"),
+        F.lit(held / MIB).alias("input_mb"),
+    )
 
 
 def preview_rows(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) -> DataFrame:
@@ -155,13 +153,86 @@ def column_stats(df: DataFrame, specs: Sequence[tuple[str, str, str]]) -> DataFr
     """One row of statistics in one scan.
 
     ``specs`` holds ``(output name, function, column)`` with function one of
-    min, max, avg, count_distinct (exact, nulls ignored) or null_count.
+    min, max, avg, count_distinct (exact, nulls ignored), null_count or count
+    (all rows; the column isn't used).
+
+    Rows are first grouped by all columns whose distinct values are counted, with
+    everything else aggregated per group; all results then come from these saved
+    groups. Several distinct counts therefore don't multiply the table's rows.
+    That suits columns with few values; for others see ``approx_distinct_profile``.
+    """
+    keys = list(dict.fromkeys(col for _, fn, col in specs if fn == "count_distinct"))
+    partial, merged = [], {}
+    for name, fn, col in specs:
+        c = F.col(_quoted(col))
+        if fn in ("min", "max"):
+            fold = F.min if fn == "min" else F.max
+            partial.append(fold(c).alias(name))
+            merged[name] = fold(name)
+        elif fn == "avg":
+            partial += [F.sum(c).alias(name), F.count(c).alias(f"{name} rows")]
+            merged[name] = F.try_divide(F.sum(name).cast("double"), F.sum(f"{name} rows"))
+        elif fn in ("count", "null_count"):
+            partial.append((F.count(F.lit(1)) if fn == "count" else F.count_if(c.isNull())).alias(name))
+            merged[name] = F.coalesce(F.sum(name), F.lit(0)).cast("long")
+        elif fn != "count_distinct":
+            raise ValueError(f"unknown statistic {fn!r}")
+    number = {key: f"key {i}" for i, key in enumerate(keys)}
+    groups = checkpointed(df.groupBy(*[F.col(_quoted(k)).alias(n) for k, n in number.items()]).agg(F.count(F.lit(1)).alias("rows of group"), *partial))
+    if keys:
+        values = F.array(*[F.struct(F.lit(n).alias("key"), F.col(n).cast("string").alias("value")) for n in number.values()])
+        distinct = groups.select(F.inline(values)).distinct().agg(*[F.count_if((F.col("key") == n) & F.col("value").isNotNull()).alias(n) for n in number.values()]).first()
+        merged |= {name: F.lit(distinct[number[col]]).cast("long") for name, fn, col in specs if fn == "count_distinct"}
+    return groups.agg(*[merged[name].alias(name) for name, _, _ in specs])
+
+
+_INTEGERS = ("tinyint", "smallint", "int", "bigint")
+
+
+def partition_key_audit(df: DataFrame) -> DataFrame:
+    """How the table would split by each of its columns: ``column, groups,
+    smallest_group_rows, largest_group_rows, largest_share, hottest_value``.
+
+    Rows with a null form one group. Of equally large groups the one with the
+    smallest value counts as the hottest (integers by number, all else as text by
+    code point, null last). An empty table gives 0 groups and nulls.
+
+    All columns are counted in one scan. Each task counts its own values first,
+    so a value that most rows share reaches the shuffle as one row per task.
+    """
+    def entry(name: str, kind: str):
+        value = F.col(_quoted(name))
+        number = value.cast("long") if kind in _INTEGERS else F.lit(None).cast("long")
+        return F.struct(F.lit(name).alias("column"), number.alias("number"), value.cast("string").alias("value"))
+
+    counted = df.select(F.inline(F.array(*[entry(*column) for column in df.dtypes]))).groupBy("column", "number", "value").agg(F.count(F.lit(1)).alias("n"))
+    hottest = F.min(F.struct((-F.col("n")).alias("n"), F.col("value").isNull().alias("missing"), "number", "value"))
+    found = counted.groupBy("column").agg(F.count(F.lit(1)).alias("groups"), F.min("n").alias("smallest"), F.max("n").alias("largest"), F.sum("n").alias("rows"), hottest.alias("hottest"))
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column string")
+    return names.join(found, "column", "left").select(
+        "column",
+        F.coalesce("groups", F.lit(0)).cast("long").alias("groups"),
+        F.col("smallest").alias("smallest_group_rows"),
+        F.col("largest").alias("largest_group_rows"),
+        (F.col("largest") / F.col("rows")).alias("largest_share"),
+        F.col("hottest.value").alias("hottest_value"),
+    )
+
+
+def column_digests(df: DataFrame) -> DataFrame:
+    """``column, null_count, high, low``: for each column, its nulls and two sums
+    that are equal for equal multisets of values, in whatever order.
+
+    The sums add up both halves of a 64-bit hash of every value, nulls and
+    repeated ones included. Unequal columns agree in both only by an accident of
+    about one in 2**64. One scan; each task adds up its own rows first.
     """
-    fns = {
-        "min": lambda c: F.min(c),
-        "max": lambda c: F.max(c),
-        "avg": lambda c: F.avg(c),
-        "count_distinct": lambda c: F.count_distinct(c),
-        "null_count": lambda c: F.count_if(c.isNull()).cast("long"),
-    }
-    return df.agg(*[fns[fn](F.col(_quoted(col))).alias(out) for out, fn, col in specs])
+    parts = []
+    for i, name in enumerate(df.columns):
+        h = F.xxhash64(_quoted(name))
+        parts += [F.count_if(F.col(_quoted(name)).isNull()).alias(f"n{i}"), F.sum(F.shiftrightunsigned(h, 32)).alias(f"h{i}"), F.sum(h.bitwiseAND(F.lit(0xFFFFFFFF))).alias(f"l{i}")]
+    # A task's sums fit a bigint for two billion rows; the sums over all tasks are decimals.
+    per_task = df.groupBy(F.spark_partition_id().alias("task")).agg(*parts)
+    rows = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"n{i}").alias("n"), F.col(f"h{i}").alias("h"), F.col(f"l{i}").alias("l")) for i, c in enumerate(df.columns)])
+    summed = per_task.select(F.inline(rows)).groupBy("column")
+    return summed.agg(F.sum("n").cast("long").alias("null_count"), *[F.sum(F.col(c).cast("decimal(20, 0)")).alias(name) for c, name in (("h", "high"), ("l", "low"))])

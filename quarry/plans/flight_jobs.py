@@ -23,7 +23,7 @@ from quarry.operators.contracts import (
 )
 from quarry.plans import screening, storage
 from quarry.plans.flight_schema import CANONICAL_FLIGHTS_SCHEMA
-from quarry.sources.catalog import read_named
+from quarry.sources.catalog import read_named, table_path
 from quarry.sources.files import FORMATS
 from quarry.sources.sinks import materialize, write_table
 from quarry.sources.workspace import fresh_folder
@@ -47,6 +47,17 @@ FLIGHT_STATS = (
 )
 
 
+# Minutes lost per cause, and what the punctuality report calls their sums.
+DELAY_CAUSES = {
+    "AIR_SYSTEM_DELAY": "air_system_minutes",
+    "SECURITY_DELAY": "security_minutes",
+    "AIRLINE_DELAY": "airline_minutes",
+    "LATE_AIRCRAFT_DELAY": "late_aircraft_minutes",
+    "WEATHER_DELAY": "weather_minutes",
+}
+LATE_MINUTES = 15
+
+
 def raw_flights(spark: SparkSession, root: str) -> DataFrame:
     return read_named(spark, root, "flights")
 
@@ -67,6 +78,19 @@ def flights_contract_check(spark: SparkSession, root: str, **expected) -> DataFr
     return report
 
 
+def punctuality(flights: DataFrame) -> DataFrame:
+    """Per year, month and carrier: flights, cancelled and diverted ones, the
+    share of arrivals less than 15 minutes late (null without arrivals), and the
+    minutes lost to each cause. Null flags and null minutes count as none."""
+    return flights.groupBy("Year", "Month", "Carrier").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count_if(F.col("CANCELLED") == 1).cast("long").alias("cancelled"),
+        F.count_if(F.col("DIVERTED") == 1).cast("long").alias("diverted"),
+        F.try_divide(F.count_if(F.col("ArrDelay") < LATE_MINUTES), F.count("ArrDelay")).alias("on_time_share"),
+        *[F.coalesce(F.sum(column), F.lit(0)).cast("long").alias(name) for column, name in DELAY_CAUSES.items()],
+    )
+
+
 def average_delay_by_carrier(spark: SparkSession, root: str) -> DataFrame:
     """Mean arrival delay per carrier."""
     return storage.carrier_delay_query(canonicalize_flights(spark, root))
@@ -124,7 +148,7 @@ def missingness_by_flags(spark: SparkSession, root: str) -> DataFrame:
 
 def flights_overview(spark: SparkSession, root: str) -> DataFrame:
     """Rows, columns and stored bytes of the raw table."""
-    return profile.table_overview(raw_flights(spark, root))
+    return profile.table_overview(raw_flights(spark, root), table_path(root, "flights"))
 
 
 def flights_required_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -137,6 +161,7 @@ def flights_screening(spark: SparkSession, root: str) -> DataFrame:
     return screening.screening_report(
         spark,
         raw_flights(spark, root),
+        table_path(root, "flights"),
         REQUIRED_RAW_COLUMNS,
         FLIGHT_STATS,
         [("MONTH", "key"), ("AIRLINE", "count")],
@@ -197,3 +222,23 @@ def reconcile_formats(spark: SparkSession, root: str) -> DataFrame:
     folder = fresh_folder(spark, "reconcile_formats")
     store_copies(spark, canonicalize_flights(spark, root), folder)
     return storage.reconcile_formats(spark, folder, CANONICAL_FLIGHTS_SCHEMA)
+
+
+def reconcile_format_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Agreement of the four stored copies with the canonical table, column by column."""
+    folder, canonical = fresh_folder(spark, "reconcile_format_columns"), canonicalize_flights(spark, root)
+    store_copies(spark, canonical, folder)
+    return storage.reconcile_columns(canonical, storage.stored_copies(spark, folder, CANONICAL_FLIGHTS_SCHEMA))
+
+
+def partition_key_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How flights would split by each column: number and size of the groups, and the hottest value."""
+    return profile.partition_key_audit(canonicalize_flights(spark, root))
+
+
+def on_time_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly punctuality of every carrier, with the minutes lost to each cause."""
+    names = read_named(spark, root, "carriers").select(F.col("carrier_code").alias("Carrier"), "carrier_name")
+    return punctuality(canonicalize_flights(spark, root)).join(names, "Carrier", "left").select(
+        "Year", "Month", "Carrier", "carrier_name", "flights", "cancelled", "diverted", "on_time_share", *DELAY_CAUSES.values()
+    )

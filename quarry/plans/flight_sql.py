@@ -125,3 +125,37 @@ RECONCILED_COPIES = """SELECT fmt AS format, CAST(n AS BIGINT) AS row_count, CAS
 FROM (VALUES ('csv', 1), ('json', 2), ('parquet', 3), ('orc', 4)) AS f(fmt, ord),
      (SELECT count(*) AS n, count(*) - count(ARRIVAL_DELAY) AS nulls, count(DISTINCT AIRLINE) AS carriers FROM flights)
 ORDER BY ord"""
+
+_COLUMN_NAMES = [canon for _, canon in RAW_TO_CANONICAL]
+_IN_TEXT = {canon for raw, canon in RAW_TO_CANONICAL if raw in TEXT_COLUMNS}
+
+COLUMNS_OF_FAITHFUL_COPIES = f"""WITH canonical AS ({CANONICAL_FLIGHTS}), nulls AS (
+{" UNION ALL ".join(f"""SELECT '{c}' AS "column", CAST(count(*) - count("{c}") AS BIGINT) AS n FROM canonical""" for c in _COLUMN_NAMES)})
+SELECT format, "column", n AS expected_nulls, n AS null_count, true AS values_match, true AS passed
+FROM nulls, (VALUES ('csv'), ('json'), ('parquet'), ('orc')) AS formats(format)"""
+
+
+def _groups_of(column: str) -> str:
+    number = "NULL" if column in _IN_TEXT else f'"{column}"'
+    return f"""SELECT '{column}' AS "column", CAST({number} AS BIGINT) AS number, CAST("{column}" AS VARCHAR) AS value, count(*) AS n
+FROM canonical GROUP BY "{column}\""""
+
+
+GROUPS_PER_COLUMN = f"""WITH canonical AS ({CANONICAL_FLIGHTS}), counted AS ({" UNION ALL ".join(map(_groups_of, _COLUMN_NAMES))}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY "column" ORDER BY n DESC, value IS NULL, number, value) AS place FROM counted)
+SELECT "column", CAST(count(*) AS BIGINT) AS groups, CAST(min(n) AS BIGINT) AS smallest_group_rows,
+       CAST(max(n) AS BIGINT) AS largest_group_rows, max(n) / sum(n) AS largest_share,
+       max(value) FILTER (WHERE place = 1) AS hottest_value
+FROM ranked GROUP BY "column\""""
+
+MONTHLY_PUNCTUALITY = f"""SELECT "Year", "Month", "Carrier", carrier_name, CAST(count(*) AS BIGINT) AS flights,
+       CAST(count(*) FILTER (WHERE CANCELLED = 1) AS BIGINT) AS cancelled,
+       CAST(count(*) FILTER (WHERE DIVERTED = 1) AS BIGINT) AS diverted,
+       count(*) FILTER (WHERE "ArrDelay" < 15) / nullif(count("ArrDelay"), 0) AS on_time_share,
+       CAST(coalesce(sum(AIR_SYSTEM_DELAY), 0) AS BIGINT) AS air_system_minutes,
+       CAST(coalesce(sum(SECURITY_DELAY), 0) AS BIGINT) AS security_minutes,
+       CAST(coalesce(sum(AIRLINE_DELAY), 0) AS BIGINT) AS airline_minutes,
+       CAST(coalesce(sum(LATE_AIRCRAFT_DELAY), 0) AS BIGINT) AS late_aircraft_minutes,
+       CAST(coalesce(sum(WEATHER_DELAY), 0) AS BIGINT) AS weather_minutes
+FROM ({CANONICAL_FLIGHTS}) f LEFT JOIN carriers ON carrier_code = "Carrier"
+GROUP BY "Year", "Month", "Carrier", carrier_name"""

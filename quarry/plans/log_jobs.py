@@ -87,12 +87,12 @@ def enrich_with_country(spark: SparkSession, root: str) -> DataFrame:
 
 def count_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Hits per resolved country."""
-    return logs.count_by_country(_enriched(spark, root))
+    return logs.counts_from_summary(logs.log_summary(_records(spark, root), _lookup(spark, root)))
 
 
 def top_countries(spark: SparkSession, root: str) -> DataFrame:
     """The ten countries with the most hits."""
-    return logs.top_countries(logs.count_by_country(_enriched(spark, root)), TOP_N)
+    return logs.top_countries(count_by_country(spark, root), TOP_N)
 
 
 def unique_clients_by_country_approx(spark: SparkSession, root: str) -> DataFrame:

@@ -33,19 +33,20 @@ def _long(df: DataFrame, section: str, item_col: str | None, metrics: Sequence[s
 def screening_report(
     spark: SparkSession,
     df: DataFrame,
+    path: str | Sequence[str],
     required: Sequence[str],
     stats: Sequence[tuple[str, str, str]],
     distributions: Sequence[tuple[str, str]],
     extra: Sequence[DataFrame] = (),
 ) -> DataFrame:
-    """The audit of ``df``.
+    """The audit of ``df``, which is stored at ``path``.
 
     ``required``: column names that must exist. ``stats``: specs for
     ``profile.column_stats``. ``distributions``: ``(column, order)`` pairs for
     ``profile.value_distribution``; a derived column may be added to ``df``
     beforehand. ``extra``: more report rows, already in the report layout.
     """
-    overview = profile.table_overview(df)
+    overview = profile.table_overview(df, path)
     parts = [
         _long(overview, "overview", None, ["rows", "columns", "input_bytes", "input_mb"]),
         _long(profile.null_profile(df), "null_profile", "column", ["null_count", "null_percentage"]),

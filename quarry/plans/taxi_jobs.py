@@ -46,7 +46,7 @@ def trips(spark: SparkSession, root: str) -> DataFrame:
 
 def taxi_overview(spark: SparkSession, root: str) -> DataFrame:
     """Rows, columns and stored bytes."""
-    return profile.table_overview(trips(spark, root))
+    return profile.table_overview(trips(spark, root), table_path(root, "taxi_trips"))
 
 
 def taxi_null_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -134,6 +134,7 @@ def screen_trips(spark: SparkSession, df: DataFrame, files: Sequence[tuple[int,
     return screening.screening_report(
         spark,
         df,
+        [path for _, path in files],
         REQUIRED_COLUMNS,
         TAXI_STATS,
         [("VendorID", "count")],

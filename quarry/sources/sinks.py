@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.sources.files import CSV_OPTIONS, FORMATS, JSON_OPTIONS
+from quarry.sources.workspace import fresh_folder
 
 # Codec per format as the comparison records it: text formats uncompressed,
 # columnar formats with Snappy (pinned, because Spark's ORC default is zstd).
@@ -82,7 +83,9 @@ def write_partitioned(
 ) -> None:
     """One folder per value of ``by``, with files of about ``rows_per_file`` rows.
 
-    Rows are counted per folder first (one small aggregate). A folder with
+    Rows are counted per folder first, and the counts saved: their true size is
+    then known, so they join by broadcast and the table's rows are shuffled once,
+    whatever the table's size. A folder with
     ``n`` rows is then split into ``ceil(n / rows_per_file)`` buckets by a
     hash of the whole row, and the shuffle clusters rows by folder and
     bucket. Each folder therefore gets a few full files instead of one file
@@ -92,7 +95,9 @@ def write_partitioned(
     """
     keys = [F.col(f"`{c}`") for c in by]
     sizes = df.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).alias("__buckets"))
-    sizes = sizes.select(*[F.col(f"`{c}`").alias(f"__k_{i}") for i, c in enumerate(by)], "__buckets")
+    counts = fresh_folder(df.sparkSession, "folder-sizes")
+    sizes.select(*[F.col(f"`{c}`").alias(f"__k_{i}") for i, c in enumerate(by)], "__buckets").write.parquet(counts)
+    sizes = df.sparkSession.read.parquet(counts)
     match = None
     for i, c in enumerate(by):
         cond = df[c].eqNullSafe(sizes[f"__k_{i}"])

@@ -51,13 +51,6 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _replace_with(output: str):
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
-
-    return publish
-
-
 def stream_country_counts(
     spark: SparkSession,
     source: str,
@@ -68,11 +61,17 @@ def stream_country_counts(
     available_now: bool = True,
     pattern: str | None = None,
 ) -> StreamingQuery:
-    """Keeps ``country, access_count`` at ``output`` current as lines arrive."""
+    """Keeps ``country, access_count`` at ``output`` current as lines arrive.
+
+    The state holds one count per prefix. Countries are looked up when the
+    table is published, so a corrected lookup also corrects earlier hits."""
     records = logs.log_records(read_log_stream(spark, source, max_files_per_trigger, pattern))
-    enriched = logs.enrich_with_country(logs.valid_records(records).select(*logs.PARSED_COLUMNS), lookup)
-    counts = logs.count_by_country(enriched)
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_replace_with(output))
+    counts = logs.valid_records(records).groupBy("prefix").agg(F.count(F.lit(1)).alias("access_count"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        logs.totals_by_country(batch, lookup).where("country is not null").write.mode("overwrite").parquet(output)
+
+    writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
     return _start(writer, checkpoint, available_now)
 
 

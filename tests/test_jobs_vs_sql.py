@@ -45,6 +45,9 @@ PAIRS = [
     (flight_jobs.check_canonical_schema, flight_sql.CANONICAL_SCHEMA_MATCH),
     (flight_jobs.convert_table_format, flight_sql.LOSSLESS_COPIES),
     (flight_jobs.reconcile_formats, flight_sql.RECONCILED_COPIES),
+    (flight_jobs.reconcile_format_columns, flight_sql.COLUMNS_OF_FAITHFUL_COPIES),
+    (flight_jobs.partition_key_audit, flight_sql.GROUPS_PER_COLUMN),
+    (flight_jobs.on_time_report, flight_sql.MONTHLY_PUNCTUALITY),
     (run_jobs.summarize_write_runs, run_sql.WRITE_RUN_SUMMARY),
     (run_jobs.summarize_read_runs, run_sql.READ_RUN_SUMMARY),
     (run_jobs.check_write_runs, run_sql.WRITE_RUN_CHECKS),
