@@ -102,12 +102,11 @@ def shape_fields(parts: Column) -> list[Column]:
 
 def field_checks() -> list[Column]:
     """Each field test as its own column, so every pattern runs once per line:
-    ``_ipv4``, ``_numeric``, ``_magnitude`` (status digits without sign,
-    underscores or leading zeros, in ASCII), ``_negative`` and ``_request_ok``."""
+    ``_ipv4``, ``_magnitude`` (status digits without sign, underscores or leading
+    zeros, in ASCII; null if the status is no number), ``_negative`` and ``_request_ok``."""
     status = F.col("status")
     return [
         F.col("ip").rlike(IPV4).alias("_ipv4"),
-        status.rlike(_status_literal()).alias("_numeric"),
         status_magnitude(status).alias("_magnitude"),
         status.startswith("-").alias("_negative"),
         F.col("request").rlike(_request_shape()).alias("_request_ok"),
@@ -121,7 +120,7 @@ def label_of_checks() -> Column:
     return (
         F.when(~F.col("_shaped"), F.lit(MISSING_FIELD))
         .when(~F.col("_ipv4"), F.lit(INVALID_IPV4))
-        .when(~F.col("_numeric"), F.lit(NON_NUMERIC_STATUS))
+        .when(magnitude.isNull(), F.lit(NON_NUMERIC_STATUS))
         .when(~in_range, F.lit(STATUS_OUT_OF_RANGE))
         .when(~F.col("_request_ok"), F.lit(MALFORMED_REQUEST))
         .otherwise(F.lit(VALID))

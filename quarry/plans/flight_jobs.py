@@ -242,3 +242,18 @@ def on_time_report(spark: SparkSession, root: str) -> DataFrame:
     return punctuality(canonicalize_flights(spark, root)).join(names, "Carrier", "left").select(
         "Year", "Month", "Carrier", "carrier_name", "flights", "cancelled", "diverted", "on_time_share", *DELAY_CAUSES.values()
     )
+
+
+def storage_study(spark: SparkSession, root: str) -> DataFrame:
+    """The whole storage comparison of the checked canonical table, with all result tables saved."""
+    return storage.storage_study(spark, _checked_canonical(spark, root), fresh_folder(spark, "storage_study"), CANONICAL_FLIGHTS_SCHEMA)
+
+
+def filtered_read_benchmark(spark: SparkSession, root: str, year: int = 2025, month: int = 7) -> DataFrame:
+    """What a one-month filter gains on each stored format and layout."""
+    folder, canonical = fresh_folder(spark, "filtered_read_benchmark"), canonicalize_flights(spark, root)
+    store_copies(spark, canonical, folder)
+    layouts = storage.compare_layouts(spark, f"{folder}/parquet", f"{folder}/layouts")
+    copies = {fmt: (fmt, f"{folder}/{fmt}") for fmt in FORMATS} | {r.experiment: ("parquet", r.output_path) for r in layouts.collect()}
+    where = (F.col("Year") == year) & (F.col("Month") == month)
+    return storage.compare_filtered_reads(spark, copies, CANONICAL_FLIGHTS_SCHEMA, where, folder)

@@ -7,12 +7,14 @@ write use a fresh folder below the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.logs import PREFIX24, VALID
 from quarry.operators import logs, synth
-from quarry.operators.contracts import audit_lookup
+from quarry.operators.contracts import audit_lookup, require_passed
 from quarry.plans import log_report
 from quarry.sources.catalog import read_named, table_path
 from quarry.sources.files import bare_path, bare_path_text, read_log_lines
@@ -129,12 +131,23 @@ def expected_log_mix(total: int) -> dict[str, int]:
     return {VALID: total - sum(quotas.values()), **quotas}
 
 
-def check_log_mix(spark: SparkSession, root: str) -> DataFrame:
-    """The log's label mix against the generated-log expectation (report only;
-    ``quarry.operators.contracts.require_passed`` turns failures into errors)."""
+def check_log_mix(
+    spark: SparkSession, root: str, expected_total: int | None = None, expected: Mapping[str, int] | None = None
+) -> DataFrame:
+    """The log's label mix against an expected one: logical lines in all, lines
+    per label (absent labels expect none), and that every fault kind occurs.
+
+    Without expectations, the log's own counts are taken, so only a missing fault
+    kind fails. The report is saved to a fresh folder first; then the job fails if any check did.
+    """
     counts = checkpointed(logs.label_counts(_records(spark, root)))
-    total = counts.agg(F.sum("lines")).first()[0] or 0
-    return logs.check_label_mix(counts, total, expected_log_mix(total))
+    own = {r.label: r.lines for r in counts.collect()}  # six labels
+    total = sum(own.values()) if expected_total is None else expected_total
+    path = fresh_folder(spark, "log-mix")
+    logs.check_label_mix(counts, total, own if expected is None else expected).write.parquet(path)
+    report = spark.read.parquet(path)
+    require_passed(report)
+    return report
 
 
 def _valid_fields(spark: SparkSession, root: str) -> DataFrame:

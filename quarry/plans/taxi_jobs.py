@@ -4,12 +4,14 @@ times without time zone)."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarry.operators import profile
-from quarry.operators.contracts import check_required_columns, check_schema_drift
+from quarry.operators.contracts import check_required_columns, check_schema_drift, schema_equal
 from quarry.plans import screening
 from quarry.sources.catalog import read_named, table_path
 from quarry.sources.files import missing_paths, read_partitioned
@@ -123,8 +125,8 @@ def file_checks(spark: SparkSession, files: Sequence[tuple[int, str]]) -> DataFr
     return presence.unionByName(drift)
 
 
-def screen_trips(spark: SparkSession, df: DataFrame, files: Sequence[tuple[int, str]]) -> DataFrame:
-    """The whole audit of a table of trips read from ``files``."""
+def screen_trips(spark: SparkSession, df: DataFrame, files: Sequence[tuple[int, str]], stored: Sequence[str]) -> DataFrame:
+    """The whole audit of a table of trips that should come from ``files`` and is ``stored`` in those that exist."""
     months = profile.monthly_distribution(df, PICKUP).select(
         F.lit("distribution:pickup_month").alias("section"),
         F.format_string("%04d-%02d", "year", "month").alias("item"),
@@ -134,7 +136,7 @@ def screen_trips(spark: SparkSession, df: DataFrame, files: Sequence[tuple[int,
     return screening.screening_report(
         spark,
         df,
-        [path for _, path in files],
+        stored,
         REQUIRED_COLUMNS,
         TAXI_STATS,
         [("VendorID", "count")],
@@ -142,6 +144,51 @@ def screen_trips(spark: SparkSession, df: DataFrame, files: Sequence[tuple[int,
     )
 
 
-def taxi_screening(spark: SparkSession, root: str) -> DataFrame:
-    """The whole audit of the taxi trips table."""
-    return screen_trips(spark, trips(spark, root), [(1, table_path(root, "taxi_trips"))])
+def read_months(spark: SparkSession, files: Sequence[tuple[int, str]], schema: StructType) -> DataFrame:
+    """Monthly files with differing schemas as one table with the columns and types
+    of ``schema``, and the ``file_month`` each row came from. A column that a file
+    lacks is null. Fails before reading if files are missing, naming all of them."""
+    absent = missing_paths(spark, [path for _, path in files])
+    if absent:
+        raise FileNotFoundError("missing monthly files: " + ", ".join(absent))
+
+    def typed(month: int, path: str) -> DataFrame:
+        own = spark.read.parquet(path)
+        columns = [(F.col(f.name) if f.name in own.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]
+        return own.select(*columns, F.lit(month).alias("file_month"))
+
+    return reduce(DataFrame.unionByName, [typed(*file) for file in files])
+
+
+def load_year(spark: SparkSession, files: Sequence[tuple[int, str]], schema: StructType, year: int, table: str, quarantine: str) -> DataFrame:
+    """Loads monthly files into ``table``, partitioned by year and month of pickup,
+    with trips of other years set aside in ``quarantine``.
+
+    One row per file: ``month, schema_matches`` (equal to the first file's names,
+    order and types), rows read, loaded and quarantined, and null passenger counts
+    and airport fees among the loaded ones. Nothing else is changed or dropped.
+    """
+    trips = read_months(spark, files, schema)
+    current = F.coalesce(F.year(PICKUP) == year, F.lit(False))
+    write_by_month(trips.where(current).drop("file_month"), table)
+    trips.where(~current).drop("file_month").write.parquet(quarantine)
+    counted = trips.groupBy(F.col("file_month").alias("month")).agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(current).alias("rows_loaded"),
+        F.count_if(~current).alias("rows_quarantined"),
+        F.count_if(current & F.col("passenger_count").isNull()).alias("null_passenger_count"),
+        F.count_if(current & F.col("Airport_fee").isNull()).alias("null_airport_fee"),
+    )
+    schemas = {month: spark.read.parquet(path).schema for month, path in files}
+    first = schemas[files[0][0]]
+    months = spark.createDataFrame([(m, schema_equal(s, first)) for m, s in schemas.items()], "month int, schema_matches boolean")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counted.columns[1:]]
+    return months.join(counted, "month", "left").select("month", "schema_matches", *counts)
+
+
+def screen_months(spark: SparkSession, files: Sequence[tuple[int, str]], schema: StructType) -> DataFrame:
+    """The whole audit of a year of monthly files. Missing files and differing
+    schemas are rows of the report; the rest of it covers the files that exist."""
+    absent = set(missing_paths(spark, [path for _, path in files]))
+    present = [(month, path) for month, path in files if path not in absent]
+    return screen_trips(spark, read_months(spark, present, schema).drop("file_month"), files, [path for _, path in present])

@@ -123,42 +123,19 @@ def bare_path_text(path: str) -> str:
 def missing_paths(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     """The listed paths (files or folders) that do not exist.
 
-    Each parent folder is listed once, recursively, by Spark's file index
-    (file contents are never read); a path exists when it is a listed file or
-    a folder above one. Zero-byte files are invisible to the file index and
-    count as missing.
+    Each path is looked up on its own; neither its neighbours nor any file's
+    content are read.
     """
-    if not paths:
-        return []
-    parents = sorted({p.rstrip("/").rsplit("/", 1)[0] for p in paths})
-    listed = None
-    for parent in parents:
+    def exists(path: str) -> bool:
         try:
-            files = (
-                spark.read.format("binaryFile")
-                .option("recursiveFileLookup", "true")
-                .load(parent)
-                .select(bare_path(F.col("path")).alias("file"))
-            )
+            spark.read.format("binaryFile").load(path)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err):
                 raise
-            continue
-        listed = files if listed is None else listed.unionByName(files)
-    if listed is None:
-        return list(paths)
-    # Every listed file together with each folder above it.
-    steps = F.split(F.col("file"), "/")
-    ancestors = listed.select(
-        F.explode(
-            F.transform(F.sequence(F.lit(2), F.size(steps)), lambda i: F.array_join(F.slice(steps, 1, i), "/"))
-        ).alias("bare")
-    ).distinct()
-    wanted = spark.createDataFrame([(p,) for p in paths], "given string").withColumn(
-        "bare", F.regexp_replace(bare_path(F.col("given")), "/+$", "")
-    )
-    found = {r.given for r in wanted.join(ancestors, "bare", "left_semi").collect()}
-    return [p for p in paths if p not in found]
+            return False
+        return True
+
+    return [p for p in paths if not exists(p)]
 
 
 def read_file_set(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
