@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.synth import dense_ids
-from quarry.sources.workspace import checkpointed
+from quarry.sources.workspace import fresh_folder
 
 ROLES = ("system", "user", "assistant")
 MERGE, INSERT, RELABEL = 1, 2, 3
@@ -129,18 +129,17 @@ def _repairs(roles: pa.Array, borders: pa.Array) -> pa.Array:
 
 def _cut_crowded(rows: DataFrame, block: int) -> DataFrame:
     """``rows`` with every part of more than ``block`` rows cut into slices of at most that many."""
-    crowded = checkpointed(rows.groupBy("part").count().where(F.col("count") > block).select("part"))
+    # Saved, so that its true size is known: a few parts are broadcast, and many are joined by a shuffle that splits large ones.
+    folder = fresh_folder(rows.sparkSession, "crowded-parts")
+    rows.groupBy("part").count().where(F.col("count") > block).select("part").write.parquet(folder)
+    crowded = rows.sparkSession.read.parquet(folder)
     if crowded.isEmpty():
         return rows
-    # Broadcast, as a shuffle would bring each crowded part to one task; there is at most one for every `block` rows.
-    crowded = F.broadcast(crowded)
-    # The sort keys are short, as samples of them go to the driver. The last one tells equal rows apart, so they spread over tasks.
-    keyed = rows.join(crowded, "part", "left_semi").select(
-        "*", F.substring("text", 1, 64).alias("beginning"), F.xxhash64("text").alias("hash"), F.monotonically_increasing_id().alias("row")
-    )
-    placed = dense_ids(keyed, ["part", "turn", "role", "beginning", "hash", "row"], "place")
+    # The last sort key tells equal rows apart, so they spread over tasks.
+    keyed = rows.join(crowded, "part", "left_semi").withColumn("row", F.monotonically_increasing_id())
+    placed = dense_ids(keyed, ["part", "turn", "role", "hash", "row"], "place")
     part = F.struct("part.chat", "part.block", F.floor(F.col("place") / block).alias("slice"))
-    return rows.join(crowded, "part", "left_anti").unionByName(placed.select(part.alias("part"), "turn", "role", "text"))
+    return rows.join(crowded, "part", "left_anti").unionByName(placed.select(part.alias("part"), "turn", "role", "hash", "text"))
 
 
 def formatted_chats(
@@ -156,7 +155,8 @@ def formatted_chats(
     turns added next to it) and ``rendered``. A chat's ``rendered`` strings, in
     order of ``position``, join to the formatted chat.
 
-    ``block`` is how many turns of a chat are held at a time.
+    Turns with equal numbers are ordered by role, then by a hash of their text.
+    ``block`` is how many turns of a chat are held at a time; it changes no result.
     """
     number = F.col(turn_column)
     rows = turns.select(
@@ -167,6 +167,7 @@ def formatted_chats(
         ).alias("part"),
         number.alias("turn"),
         F.col(role_column).alias("role"),
+        F.xxhash64(text_column).alias("hash"),
         F.col(text_column).alias("text"),
     )
     rows = _cut_crowded(rows, block)
@@ -181,7 +182,7 @@ def formatted_chats(
     costs = blocks("turn", "role").select("part", block_costs("turns.role").alias("costs"))
     chats = costs.groupBy("part.chat").agg(F.sort_array(F.collect_list(F.struct("part", "costs"))).alias("blocks"))
     borders = chats.select(F.explode(F.arrays_zip(F.col("blocks.part").alias("part"), block_borders("blocks.costs").alias("border"))).alias("b"))
-    planned = blocks("turn", "role", "text").join(borders.select("b.part", "b.border"), "part")
+    planned = blocks("turn", "role", "hash", "text").join(borders.select("b.part", "b.border"), "part")
     repaired = planned.select("part", "turns", repairs("turns.role", "border").alias("repairs"))
     each = repaired.select("part", F.posexplode(F.arrays_zip("turns", "repairs")).alias("at", "t"))
 

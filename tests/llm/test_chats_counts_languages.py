@@ -86,6 +86,14 @@ def test_blocks_stay_small_where_turn_numbers_repeat(spark):
     assert "".join(r.rendered for r in small if r.conv_id) == "".join(r.rendered for r in whole if r.conv_id)
 
 
+def test_the_block_size_changes_no_result(spark):
+    # Made-up turns with one number and one role, whose texts begin alike.
+    rows = [(1, 0, "user", "the same long beginning of every turn " * 3 + str(i % 35)) for i in range(40)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    first, *others = ([(r.role, r.merged, r.rendered) for r in chat_format.formatted_chats(turns, block=b).orderBy("position").collect()] for b in (1000, 10, 7))
+    assert len(first) == 40 and all(x == first for x in others)
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
