@@ -6,6 +6,8 @@ counts once, with a checked event time, its country and typed fields.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,8 +43,9 @@ def shipped_once(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_name", "line_no").agg(F.min("line").alias("line"))
 
 
-def labelled_requests(lines: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Every logical line once, valid or not: ``label, line`` and ``REQUEST_COLUMNS``.
+def labelled_requests(lines: DataFrame, lookup: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every logical line once, valid or not: ``label, line``, ``REQUEST_COLUMNS``
+    and the further fields of the line that ``keep`` names.
 
     ``bytes`` is null unless it is written in ASCII digits and fits; ``user_agent``
     is null when absent, and may be empty. ``country`` is as the lookup stores it.
@@ -54,14 +57,15 @@ def labelled_requests(lines: DataFrame, lookup: DataFrame) -> DataFrame:
         event_time(F.col("timestamp")).alias("event_time"),
         F.when(F.col("bytes").rlike(r"\A[0-9]+\z"), F.expr("try_cast(bytes AS BIGINT)")).alias("bytes"),
         F.col("agent").alias("user_agent"),
+        *keep,
     )
     countries = lookup.select(F.col("prefix").alias("_prefix"), "country")
-    return typed.join(countries, "_prefix", "left").select("label", "line", *REQUEST_COLUMNS)
+    return typed.join(countries, "_prefix", "left").select("label", "line", *REQUEST_COLUMNS, *keep)
 
 
-def requests(lines: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The valid requests of a shipped log, each once: ``REQUEST_COLUMNS``."""
-    return labelled_requests(lines, lookup).where(F.col("label") == VALID).select(*REQUEST_COLUMNS)
+def requests(lines: DataFrame, lookup: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The valid requests of a shipped log, each once: ``REQUEST_COLUMNS`` and ``keep``."""
+    return labelled_requests(lines, lookup, keep).where(F.col("label") == VALID).select(*REQUEST_COLUMNS, *keep)
 
 
 def visits(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:

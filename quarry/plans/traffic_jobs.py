@@ -1,6 +1,6 @@
 """Jobs that turn the shipped access log into tables others build on: clean
-requests with a quarantine, daily traffic kept right delivery by delivery, and
-visits. They read ``access_log`` and ``ip_prefixes`` from a folder."""
+requests with a quarantine, daily traffic kept right delivery by delivery, visits,
+and reports of broken links, request bursts and server incidents. They read ``access_log`` and ``ip_prefixes`` from a folder."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.logs import VALID
+from quarry.operators import request_reports
 from quarry.operators import requests as clean
 from quarry.sources.catalog import read_named
 from quarry.sources.sinks import materialize, write_partitioned
@@ -37,9 +38,29 @@ def ingest_access_log(spark: SparkSession, root: str) -> DataFrame:
     return ingest(read_named(spark, root, "access_log"), read_named(spark, root, "ip_prefixes"), f"{out}/requests", f"{out}/quarantine")
 
 
+def clean_requests(spark: SparkSession, root: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The valid requests of the shipped log, each once."""
+    return clean.requests(read_named(spark, root, "access_log"), read_named(spark, root, "ip_prefixes"), keep)
+
+
 def sessionize_visits(spark: SparkSession, root: str) -> DataFrame:
     """The visits of every client in the shipped log."""
-    return clean.visits(clean.requests(read_named(spark, root, "access_log"), read_named(spark, root, "ip_prefixes")))
+    return clean.visits(clean_requests(spark, root))
+
+
+def find_broken_links(spark: SparkSession, root: str) -> DataFrame:
+    """Missing pages that visitors asked for, and the pages that link to them."""
+    return request_reports.broken_links(clean_requests(spark, root, ("referer",)))
+
+
+def find_request_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Each client's busiest 60 minutes, to set rate limits by."""
+    return request_reports.request_bursts(clean_requests(spark, root))
+
+
+def find_server_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """When each web server failed unusually often, and at which endpoint."""
+    return request_reports.server_incidents(clean_requests(spark, root))
 
 
 class DailyTraffic:
