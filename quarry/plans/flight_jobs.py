@@ -8,10 +8,13 @@ carriers. Jobs that write use fresh folders below ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import profile
+from quarry.operators import consistency, profile
 from quarry.operators.contracts import (
     audit_lookup,
     check_flights_contract,
@@ -91,6 +94,49 @@ def punctuality(flights: DataFrame) -> DataFrame:
     )
 
 
+def flight_checks() -> dict[str, tuple[Column, Column]]:
+    """What must agree within one raw flight: for each check, the rows it applies to and what must hold."""
+    def present(*names: str) -> Column:
+        return reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names])
+
+    def adds_up(parts: Sequence[str], total: str) -> tuple[Column, Column]:
+        return present(*parts, total), reduce(lambda a, b: a + b, [F.col(p).cast("long") for p in parts]) == F.col(total)
+
+    def on_the_clock(*names: str) -> tuple[Column, Column]:
+        return present(*names), consistency.clock_agrees(*[F.col(n) for n in names])
+
+    date = ("YEAR", "MONTH", "DAY", "DAY_OF_WEEK")
+    cancelled, diverted = F.col("CANCELLED") == 1, F.col("DIVERTED") == 1
+    return {
+        "weekday": (present(*date), consistency.falls_on(*[F.col(n) for n in date])),
+        "departure": on_the_clock("SCHEDULED_DEPARTURE", "DEPARTURE_DELAY", "DEPARTURE_TIME"),
+        "arrival": on_the_clock("SCHEDULED_ARRIVAL", "ARRIVAL_DELAY", "ARRIVAL_TIME"),
+        "elapsed": adds_up(("TAXI_OUT", "AIR_TIME", "TAXI_IN"), "ELAPSED_TIME"),
+        "causes": adds_up(tuple(DELAY_CAUSES), "ARRIVAL_DELAY"),
+        "missing_delay": (present("CANCELLED", "DIVERTED"), F.col("ARRIVAL_DELAY").isNull() == (cancelled | diverted)),
+        "cancellation": (present("CANCELLED"), F.col("CANCELLATION_REASON").isNotNull() == cancelled),
+    }
+
+
+def audit_consistency(flights: DataFrame, table: str) -> DataFrame:
+    """Counts, for every check of ``flight_checks``, the raw flights it applies to and
+    those that break it. Each flight that breaks one is written to the new folder
+    ``table``, with the names of its broken checks."""
+    checks = flight_checks()
+    consistency.with_broken_checks(flights, checks).where(F.size(consistency.BROKEN) > 0).write.parquet(table)
+    return consistency.count_broken_checks(flights, checks)
+
+
+def audit_flight_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the columns of each flight agree; contradictory flights are set aside."""
+    return audit_consistency(raw_flights(spark, root), f"{fresh_folder(spark, 'flight-consistency')}/contradictory_flights")
+
+
+def monthly_value_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How the content of each flights column changes from month to month."""
+    return consistency.monthly_drift(canonicalize_flights(spark, root))
+
+
 def average_delay_by_carrier(spark: SparkSession, root: str) -> DataFrame:
     """Mean arrival delay per carrier."""
     return storage.carrier_delay_query(canonicalize_flights(spark, root))

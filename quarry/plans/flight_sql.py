@@ -159,3 +159,57 @@ MONTHLY_PUNCTUALITY = f"""SELECT "Year", "Month", "Carrier", carrier_name, CAST(
        CAST(coalesce(sum(WEATHER_DELAY), 0) AS BIGINT) AS weather_minutes
 FROM ({CANONICAL_FLIGHTS}) f LEFT JOIN carriers ON carrier_code = "Carrier"
 GROUP BY "Year", "Month", "Carrier", carrier_name"""
+
+
+def _minutes(clock: str) -> str:
+    return f"CASE WHEN {clock} BETWEEN 0 AND 2400 AND {clock} % 100 < 60 THEN {clock} // 100 * 60 + {clock} % 100 END"
+
+
+def _off_the_clock(planned: str, delay: str, actual: str) -> str:
+    return f"coalesce(({_minutes(planned)} + {delay} - {_minutes(actual)}) % 1440 <> 0, true)"
+
+
+# Each check with the rows it applies to and the rows that break it.
+_BROKEN_WHEN = [
+    ("weekday", "DAY_OF_WEEK IS NOT NULL AND DAY IS NOT NULL AND MONTH IS NOT NULL AND YEAR IS NOT NULL",
+     "coalesce(isodow(try_strptime(format('{:04d}-{:02d}-{:02d}', YEAR, MONTH, DAY), '%Y-%m-%d')) <> DAY_OF_WEEK, true)"),
+    ("departure", "SCHEDULED_DEPARTURE + DEPARTURE_DELAY + DEPARTURE_TIME IS NOT NULL",
+     _off_the_clock("SCHEDULED_DEPARTURE", "DEPARTURE_DELAY", "DEPARTURE_TIME")),
+    ("arrival", "SCHEDULED_ARRIVAL + ARRIVAL_DELAY + ARRIVAL_TIME IS NOT NULL",
+     _off_the_clock("SCHEDULED_ARRIVAL", "ARRIVAL_DELAY", "ARRIVAL_TIME")),
+    ("elapsed", "TAXI_OUT + AIR_TIME + TAXI_IN + ELAPSED_TIME IS NOT NULL", "TAXI_OUT + AIR_TIME + TAXI_IN <> ELAPSED_TIME"),
+    ("causes", "AIR_SYSTEM_DELAY + SECURITY_DELAY + AIRLINE_DELAY + LATE_AIRCRAFT_DELAY + WEATHER_DELAY + ARRIVAL_DELAY IS NOT NULL",
+     "AIR_SYSTEM_DELAY + SECURITY_DELAY + AIRLINE_DELAY + LATE_AIRCRAFT_DELAY + WEATHER_DELAY <> ARRIVAL_DELAY"),
+    ("missing_delay", "CANCELLED + DIVERTED IS NOT NULL", "(ARRIVAL_DELAY IS NULL) <> (CANCELLED = 1 OR DIVERTED = 1)"),
+    ("cancellation", "CANCELLED IS NOT NULL", "(CANCELLATION_REASON IS NOT NULL) <> (CANCELLED = 1)"),
+]
+
+CONTRADICTIONS_PER_CHECK = "\nUNION ALL ".join(
+    f"""SELECT '{name}' AS "check", CAST(count(*) FILTER (WHERE {applies}) AS BIGINT) AS rows_checked,
+       CAST(count(*) FILTER (WHERE ({applies}) AND {broken}) AS BIGINT) AS violations FROM flights"""
+    for name, applies, broken in _BROKEN_WHEN
+)
+
+_VALUES_PER_MONTH = "\n    UNION ALL ".join(
+    f"""SELECT YEAR * 100 + MONTH AS m, '{canon}' AS "column", CAST("{raw}" AS VARCHAR) AS v, count(*) AS n FROM flights GROUP BY ALL"""
+    for raw, canon in RAW_TO_CANONICAL if canon not in ("Year", "Month")
+)
+
+MONTHLY_DRIFT = f"""WITH counted AS (
+    {_VALUES_PER_MONTH}
+),
+months AS (
+    SELECT m, size, lag(m) OVER (ORDER BY m) AS m0, lag(size) OVER (ORDER BY m) AS size0
+    FROM (SELECT YEAR * 100 + MONTH AS m, count(*) AS size FROM flights GROUP BY ALL)
+),
+firsts AS (SELECT "column", v, min(m) AS first_m FROM counted GROUP BY ALL),
+fresh AS (SELECT first_m AS m, "column", sum(n) AS n FROM firsts JOIN counted USING ("column", v) WHERE m = first_m GROUP BY ALL),
+nulls AS (SELECT m, "column", n FROM counted WHERE v IS NULL),
+shares AS (
+    SELECT months.m, "column", v, n / size AS now, 0 AS before FROM counted JOIN months USING (m) WHERE m0 IS NOT NULL
+    UNION ALL SELECT months.m, "column", v, 0, n / size0 FROM counted JOIN months ON counted.m = m0
+),
+distances AS (SELECT m, "column", sum(abs(d)) / 2 AS distance FROM (SELECT m, "column", v, sum(now) - sum(before) AS d FROM shares GROUP BY ALL) GROUP BY ALL)
+SELECT CAST(m // 100 AS INTEGER) AS "Year", CAST(m % 100 AS INTEGER) AS "Month", "column", coalesce(nulls.n, 0) / size AS null_share,
+       coalesce(fresh.n, 0) / size AS new_value_share, distance
+FROM distances JOIN months USING (m) LEFT JOIN nulls USING (m, "column") LEFT JOIN fresh USING (m, "column")"""
