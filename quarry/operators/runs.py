@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _RUN_KEY = ("session_id", "format", "run_number")
@@ -182,3 +182,37 @@ def format_ratios(write_runs: DataFrame, read_runs: DataFrame) -> DataFrame:
         (1 - _ratio(s("orc"), s("csv"))).alias("orc_size_reduction"),
         _ratio(s("json"), s("csv")).alias("json_size_factor"),
     )
+
+
+def format_findings(write_runs: DataFrame, read_runs: DataFrame, formats: Sequence[str] = ("csv", "json", "parquet", "orc")) -> DataFrame:
+    """Per table size and format, over all sound sessions: medians of the bytes per
+    row and of the write and read times, and in how many sessions the format was
+    smallest, fastest to write and fastest to read (ties count for each).
+
+    A session is sound if its reads pass ``check_read_runs`` and all ``formats`` pass
+    ``check_write_runs`` with the same number of rows, above 0. Missing times are
+    left out of medians and comparisons.
+    """
+    kept = output_manifest(write_runs).where(F.col("format").isin(*formats))
+    checks = check_write_runs(write_runs).where("passed").select("session_id", "format")
+    reads = check_read_runs(read_runs).where("passed").select("session_id")
+    times = summarize_read_runs(read_runs).select("session_id", "format", "median_read_time_sec")
+    session = Window.partitionBy("session_id")  # at most one row per format
+    sound = (
+        kept.join(checks, ["session_id", "format"], "left_semi")
+        .join(reads, "session_id", "left_semi")
+        .join(times, ["session_id", "format"], "left")
+        .withColumn("_formats", F.count("row_count").over(session))
+        .withColumn("_fewest", F.min("row_count").over(session))
+        .withColumn("_most", F.max("row_count").over(session))
+        .where((F.col("_formats") == len(formats)) & (F.col("_fewest") == F.col("_most")) & (F.col("_fewest") > 0))
+    )
+    measures = {"smallest": "size_bytes", "fastest_writes": "median_write_time_sec", "fastest_reads": "median_read_time_sec"}
+    ranked = sound.select("*", *[(F.col(m) == F.min(m).over(session)).alias(name) for name, m in measures.items()])
+    return ranked.groupBy("row_count", "format").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.median(F.col("size_bytes") / F.col("row_count")).alias("bytes_per_row"),
+        F.median("median_write_time_sec").alias("write_time_sec"),
+        F.median("median_read_time_sec").alias("read_time_sec"),
+        *[F.count_if(F.col(name)).cast("long").alias(name) for name in measures],
+    )

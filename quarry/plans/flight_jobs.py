@@ -303,3 +303,8 @@ def filtered_read_benchmark(spark: SparkSession, root: str, year: int = 2025, mo
     copies = {fmt: (fmt, f"{folder}/{fmt}") for fmt in FORMATS} | {r.experiment: ("parquet", r.output_path) for r in layouts.collect()}
     where = (F.col("Year") == year) & (F.col("Month") == month)
     return storage.compare_filtered_reads(spark, copies, CANONICAL_FLIGHTS_SCHEMA, where, folder)
+
+
+def codec_benchmark(spark: SparkSession, root: str, input_partitions: int = 16) -> DataFrame:
+    """The checked canonical table in every format, with and without compression, timed and measured."""
+    return storage.compare_codecs(spark, _checked_canonical(spark, root), fresh_folder(spark, "codec_benchmark"), input_partitions=input_partitions)

@@ -36,3 +36,8 @@ def output_manifest(spark: SparkSession, root: str) -> DataFrame:
 def format_ratios(spark: SparkSession, root: str) -> DataFrame:
     """Per-session speed-ups and size ratios of the formats."""
     return runs.format_ratios(read_named(spark, root, "write_runs"), read_named(spark, root, "read_runs"))
+
+
+def format_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Which format is smallest and fastest at each table size, over all sound sessions."""
+    return runs.format_findings(read_named(spark, root, "write_runs"), read_named(spark, root, "read_runs"))

@@ -84,3 +84,24 @@ SELECT coalesce(s.session_id, t.session_id) AS session_id,
        CASE WHEN s.csv <> 0 THEN 1 - s.orc::DOUBLE / s.csv END AS orc_size_reduction,
        CASE WHEN s.csv <> 0 THEN s.json::DOUBLE / s.csv END AS json_size_factor
 FROM s FULL OUTER JOIN t ON s.session_id = t.session_id"""
+
+
+FINDINGS_PER_TABLE_SIZE = f"""WITH manifest AS ({STORED_COPY_MANIFEST}), wrote AS ({WRITE_RUN_CHECKS}), readable AS ({READ_RUN_CHECKS}),
+times AS ({READ_RUN_SUMMARY}),
+sound AS (
+    SELECT session_id, max(row_count) AS n FROM manifest JOIN wrote USING (session_id, format) JOIN readable USING (session_id)
+    WHERE format IN ('csv', 'json', 'parquet', 'orc') AND wrote.passed AND readable.passed
+    GROUP BY session_id HAVING count(*) = 4 AND min(row_count) = max(row_count) AND min(row_count) > 0
+),
+measured AS (
+    SELECT session_id, n, format, size_bytes AS size, median_write_time_sec AS w, median_read_time_sec AS r
+    FROM sound JOIN manifest USING (session_id) LEFT JOIN times USING (session_id, format)
+    WHERE format IN ('csv', 'json', 'parquet', 'orc')
+),
+best AS (SELECT session_id, min(size) AS size, min(w) AS w, min(r) AS r FROM measured GROUP BY session_id)
+SELECT n AS row_count, format, CAST(count(*) AS BIGINT) AS sessions, median(m.size / n) AS bytes_per_row,
+       median(m.w) AS write_time_sec, median(m.r) AS read_time_sec,
+       CAST(count(*) FILTER (WHERE m.size = best.size) AS BIGINT) AS smallest,
+       CAST(count(*) FILTER (WHERE m.w = best.w) AS BIGINT) AS fastest_writes,
+       CAST(count(*) FILTER (WHERE m.r = best.r) AS BIGINT) AS fastest_reads
+FROM measured m JOIN best USING (session_id) GROUP BY n, format"""

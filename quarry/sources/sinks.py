@@ -26,14 +26,14 @@ DEFAULT_CODECS = {"csv": "uncompressed", "json": "uncompressed", "parquet": "sna
 WRITE_MODE = "errorifexists"
 
 
-def write_csv(df: DataFrame, path: str, mode: str = WRITE_MODE) -> None:
-    """Uncompressed CSV with a header; round-trips with ``read_csv``."""
-    df.write.mode(mode).options(**CSV_OPTIONS).option("compression", "none").csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = WRITE_MODE, compression: str = "uncompressed") -> None:
+    """CSV with a header; round-trips with ``read_csv``."""
+    df.write.mode(mode).options(**CSV_OPTIONS).option("compression", compression).csv(path)
 
 
-def write_json(df: DataFrame, path: str, mode: str = WRITE_MODE) -> None:
-    """Uncompressed JSON Lines; round-trips with ``read_json``."""
-    df.write.mode(mode).options(**JSON_OPTIONS).option("compression", "none").json(path)
+def write_json(df: DataFrame, path: str, mode: str = WRITE_MODE, compression: str = "uncompressed") -> None:
+    """JSON Lines; round-trips with ``read_json``."""
+    df.write.mode(mode).options(**JSON_OPTIONS).option("compression", compression).json(path)
 
 
 def write_parquet(df: DataFrame, path: str, compression: str = "snappy", mode: str = WRITE_MODE) -> None:
@@ -55,9 +55,9 @@ def write_table(
         raise ValueError(f"unknown format {fmt!r}; expected one of {', '.join(FORMATS)}")
     codec = compression or DEFAULT_CODECS[fmt]
     if fmt == "csv":
-        write_csv(df, path, mode)
+        write_csv(df, path, mode, codec)
     elif fmt == "json":
-        write_json(df, path, mode)
+        write_json(df, path, mode, codec)
     elif fmt == "parquet":
         write_parquet(df, path, codec, mode)
     else:

@@ -54,6 +54,7 @@ PAIRS = [
     (run_jobs.check_read_runs, run_sql.READ_RUN_CHECKS),
     (run_jobs.output_manifest, run_sql.STORED_COPY_MANIFEST),
     (run_jobs.format_ratios, run_sql.FORMAT_RATIOS_PER_SESSION),
+    (run_jobs.format_findings, run_sql.FINDINGS_PER_TABLE_SIZE),
     (taxi_jobs.taxi_null_profile, taxi_sql.TAXI_NULLS_PER_COLUMN),
     (taxi_jobs.taxi_column_stats, taxi_sql.TAXI_STATS),
     (taxi_jobs.taxi_monthly_distribution, taxi_sql.TRIPS_PER_PICKUP_MONTH),

@@ -180,3 +180,17 @@ def test_conversion_is_lossless_for_awkward_rows(spark, folder):
     df = spark.createDataFrame(rows, "id int, text string, x double")
     got = {r.format: (r.rows_written, r.rows_read, r.lossless) for r in storage.convert_table_format(spark, df, folder).collect()}
     assert got == {fmt: (4, 4, True) for fmt in files.FORMATS}
+
+
+def test_codecs_change_the_files_and_nothing_else(spark, flights, folder):
+    awkward = flights.withColumn("TAIL_NUMBER", F.when(F.col("DAY") % 2 == 0, F.lit("")).otherwise(F.col("TAIL_NUMBER")))
+    twice = awkward.union(awkward)
+    report = storage.compare_codecs(spark, twice, f"{folder}/codecs", input_partitions=3, runs=2).collect()
+    assert len({(r.format, r.compression) for r in report}) == len(report) == 8
+    values = sum(twice.agg(*[F.count(c) for c in twice.columns]).first())
+    carriers = twice.select("Carrier").distinct().count()
+    assert {(r.row_count, r.result_rows, r.non_null_values, r.input_partitions, r.part_file_count) for r in report} == {(twice.count(), carriers, values, 3, 3)}
+    size = {(r.format, r.compression): r.size_bytes for r in report}
+    assert all(size[fmt, "snappy"] < size[fmt, "uncompressed"] for fmt in files.FORMATS)
+    timings = spark.read.parquet(f"{folder}/codecs/results")
+    assert timings.count() == 8 * 3 * 2 and timings.where("seconds <= 0").count() == 0
