@@ -2,15 +2,25 @@
 field for what the patterns miss.
 
 E-mail addresses, IP addresses, payment cards and phone numbers that match a
-pattern are always reported. The random field then labels the other numbers and
-addresses of a text, such as a phone number repeated without its country code.
+pattern are always reported, and so are secrets: long strings of letters and
+digits to which the text gives a name such as ``token`` or ``api_key``. The
+random field then labels the other numbers, addresses and long strings of a
+text, such as a phone number without its country code or a secret repeated
+without its name.
 Its nodes are the spans that could be personal data. Neighbours share a
 potential, and so do repeated or similar spans, however far apart; loopy belief
 propagation brings their labels into agreement. All other words can't be
 personal data, so they carry no nodes.
 
 The potentials are smoothed log-ratios of counts that Spark gathers over all
-texts, with the patterns' matches as labels.
+texts, with the patterns' matches and named secrets as labels. What no pattern
+matches may still be personal data, so such counts speak against a label only up
+to a bound; a repeat of a match outweighs them.
+
+Each text is labelled for itself: repeated rows give equal spans, and no other
+column is read. Of spans with equal start and kind, the shorter comes first. An
+empty table gives counts of nothing, with which only patterns, named secrets and
+repeats of these are found.
 """
 
 from __future__ import annotations
@@ -24,6 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
+LABELS = (*KINDS, "secret")
 SPANS = "array<struct<kind: string, start: int, end: int, base: boolean>>"
 
 _LOCAL_PART = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
@@ -33,10 +44,15 @@ _ips = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}").finditer
 _cards = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++").finditer
 _phones = re.compile(r"\+[0-9][ ().0-9-]+[0-9]").finditer
 _numbers = re.compile(r"(?<![0-9])[0-9]++(?:[ ().-]{1,2}[0-9]++)*+").finditer
+_strings = re.compile(r"[A-Za-z0-9_+/-]{20,}+={0,2}").finditer
+_secret_name = re.compile(r"""(?:token|secret|passw(?:or)?d|credentials?|(?:api|access|private|secret)[ _-]?key)["']?\s{0,3}[:=]\s{0,3}["']?\Z""", re.IGNORECASE).search
+_hex = re.compile("[0-9A-Fa-f]+").fullmatch
 _not_digits = re.compile("[^0-9]+")
 
 _NEAR = 100  # characters between neighbours that share a potential
 _ROUNDS = 12
+_AGREEMENT = 200.0  # how much likelier similar spans have the same label
+_LEAST_OWN = 0.03  # the least probability that a span's shape leaves to its kind
 
 
 def _passes_luhn(digits: str) -> bool:
@@ -77,21 +93,46 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def _nodes(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int, str, str]]:
+def _long_strings(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int]]]:
+    """Long strings of letters and digits: those named as secrets, as ``(kind, start, end)``, and the spans of all others."""
+    named, others = [], []
+    for m in _strings(text):
+        digits = len(_digits(m[0]))
+        if digits >= 3 and sum(map(str.isalpha, m[0])) >= 3:
+            if _secret_name(text[max(0, m.start() - 40) : m.start()]):
+                named.append((len(KINDS), *m.span()))
+            else:
+                others.append(m.span())
+    return named, others
+
+
+def _apart(spans: list[tuple[int, int]], taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The ``spans`` that overlap none of ``taken``."""
+    if not taken or not spans:
+        return spans
+    ordered = np.array(sorted(taken), dtype=np.int64)
+    reach = np.maximum.accumulate(ordered[:, 1])
+    before = np.searchsorted(ordered[:, 0], [b for _, b in spans])
+    return [span for span, n in zip(spans, before, strict=True) if not n or reach[n - 1] <= span[0]]
+
+
+def _nodes(text: str, known: list[tuple[int, int, int]], strings: list[tuple[int, int]]) -> list[tuple[int, int, int, str, str]]:
     """``(start, end, label, shape, key)`` in order of place. Labels are kinds
-    from 1, or 0 where no pattern matches; similar spans share a key."""
-    spans = [(a, b, kind + 1) for kind, a, b in base]
-    taken = np.array(sorted((a, b) for _, a, b in base), dtype=np.int64).reshape(-1, 2)
-    reach = np.maximum.accumulate(taken[:, 1]) if len(taken) else taken[:, 1]
+    from 1 for the spans in ``known``, and 0 for long ``strings`` and for the
+    text's other numbers and addresses; similar spans share a key."""
+    taken = [(a, b) for _, a, b in known]
+    strings = _apart(strings, taken)
     others = [m.span() for m in _numbers(text) if m.end() - m.start() >= 7 and 7 <= len(_digits(m[0])) <= 15]
     others += _addresses(text)[1] if "@" in text else []
-    for a, b in others:
-        before = np.searchsorted(taken[:, 0], b)
-        if not before or reach[before - 1] <= a:
-            spans.append((a, b, 0))
+    spans = [(a, b, kind + 1, kind == len(KINDS)) for kind, a, b in known] + [(a, b, 0, True) for a, b in strings]
+    spans += [(a, b, 0, False) for a, b in _apart(others, taken + strings)]
     nodes = []
-    for a, b, label in sorted(spans):
-        if "@" in (span := text[a:b]):
+    for a, b, label, is_string in sorted(spans):
+        span = text[a:b]
+        if is_string:
+            alphabet = "hex" if _hex(span) else "mixed" if span.isalnum() else "symbols"
+            nodes.append((a, b, label, f"{alphabet} {min(len(span) // 8, 9)}", span))
+        elif "@" in span:
             nodes.append((a, b, label, "@", span[: span.index("@")].lower()))
         else:
             digits = _digits(span)
@@ -101,14 +142,22 @@ def _nodes(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int,
 
 
 def _edges(nodes: list) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Pairs of neighbours, and pairs of each node with the next one of its key."""
+    """Pairs of neighbours, and pairs of similar nodes: each with the next one of
+    its key, and each unlabelled one with the key's first labelled one."""
     near = [(i, i + 1) for i in range(len(nodes) - 1) if nodes[i + 1][0] - nodes[i][1] <= _NEAR]
-    last, alike = {}, []
-    for i, node in enumerate(nodes):
-        if node[4] in last:
-            alike.append((last[node[4]], i))
-        last[node[4]] = i
-    return near, alike
+    labelled: dict[str, int] = {}
+    for i, (_, _, label, _, key) in enumerate(nodes):
+        if label:
+            labelled.setdefault(key, i)
+    last: dict[str, int] = {}
+    alike = set()
+    for i, (_, _, label, _, key) in enumerate(nodes):
+        if key in last:
+            alike.add((last[key], i))
+        if not label and key in labelled:
+            alike.add((min(labelled[key], i), max(labelled[key], i)))
+        last[key] = i
+    return near, sorted(alike)
 
 
 def learn_potentials(docs: DataFrame, text_column: str = "text") -> dict[str, list[int]]:
@@ -119,7 +168,8 @@ def learn_potentials(docs: DataFrame, text_column: str = "text") -> dict[str, li
     def features(texts: pa.Array) -> pa.Array:
         out = []
         for text in (t.as_py() or "" for t in texts):
-            nodes = _nodes(text, pattern_spans(text))
+            secrets, strings = _long_strings(text)
+            nodes = _nodes(text, pattern_spans(text) + secrets, strings)
             near, alike = _edges(nodes)
             seen = [(shape, label) for _, _, label, shape, _ in nodes]
             seen += [(f"near {nodes[a][2]}", nodes[b][2]) for a, b in near]
@@ -130,13 +180,13 @@ def learn_potentials(docs: DataFrame, text_column: str = "text") -> dict[str, li
     counted = docs.select(F.explode(features(F.col(text_column))).alias("seen")).groupBy("seen.feature", "seen.label").count()
     potentials: dict[str, list[int]] = {}
     for feature, label, n in counted.collect():
-        potentials.setdefault(feature, [0] * (len(KINDS) + 1))[label] = n
+        potentials.setdefault(feature, [0] * (len(LABELS) + 1))[label] = n
     return potentials
 
 
 def _pair_potential(counts: Mapping[str, list[int]], name: str, agreement: float) -> np.ndarray:
     """Bounded ratios of how often two labels meet to how often they would by chance."""
-    n = len(KINDS) + 1
+    n = len(LABELS) + 1
     met = np.array([counts.get(f"{name} {a}", [0] * n) for a in range(n)], dtype=float) + 1
     met = met + met.T
     chance = met.sum(axis=1, keepdims=True) * met.sum(axis=0, keepdims=True) / met.sum()
@@ -164,21 +214,34 @@ def marginals(own: np.ndarray, edges: np.ndarray, potentials: np.ndarray) -> np.
     return belief / belief.sum(axis=1, keepdims=True)
 
 
+def _own_potential(label: int, shape: str, counts: Mapping[str, list[int]]) -> np.ndarray:
+    """What a node's label, or else its shape, says about it. An IP address or a
+    card that fails its test is none, so only one kind is open to each shape."""
+    own = np.zeros(len(LABELS) + 1)
+    if label:
+        own[label] = 1
+    else:
+        kind = "email" if shape == "@" else "phone" if shape[0].isdigit() else "secret"
+        seen, at = counts.get(shape, own), LABELS.index(kind) + 1
+        own[at] = max(seen[at] / (seen[0] + seen[at] + 1), _LEAST_OWN)
+        own[0] = 1 - own[at]
+    return own
+
+
 def find_spans(text: str, counts: Mapping[str, list[int]]) -> list[tuple[int, int, int, bool]]:
     """``(kind, start, end, base)`` by kind and place; ``base`` tells a pattern's match."""
     base = pattern_spans(text)
-    found = [(*span, True) for span in base]
-    nodes = _nodes(text, base)
+    secrets, strings = _long_strings(text)
+    found = [(*span, True) for span in base] + [(*span, False) for span in secrets]
+    nodes = _nodes(text, base + secrets, strings)
     if any(not node[2] for node in nodes):
-        n = len(KINDS) + 1
-        own = np.array([np.eye(n)[label] if label else np.add(counts.get(shape, [0] * n), [1, 0, 0, 0, 0]) for _, _, label, shape, _ in nodes], float)
-        free = np.array([not node[2] for node in nodes])
-        own[free] += 0.01
-        own[free, 2:4] = 0  # an IP address or a card that fails its test is none
-        own[free] *= [[1, shape == "@", 0, 0, shape != "@"] for _, _, label, shape, _ in nodes if not label]
-        own /= own.sum(axis=1, keepdims=True)
+        n = len(LABELS) + 1
+        own = np.array([_own_potential(label, shape, counts) for _, _, label, shape, _ in nodes])
         near, alike = _edges(nodes)
-        pair = np.concatenate([np.tile(_pair_potential(counts, "near", 1.0), (len(near), 1, 1)), np.tile(_pair_potential(counts, "alike", 20.0), (len(alike), 1, 1))])
+        pair = np.concatenate([
+            np.tile(_pair_potential(counts, "near", 1.0), (len(near), 1, 1)).reshape(-1, n, n),
+            np.tile(_pair_potential(counts, "alike", _AGREEMENT), (len(alike), 1, 1)).reshape(-1, n, n),
+        ])
         best = marginals(own, np.array(near + alike, dtype=np.int64).reshape(-1, 2), pair)
         found += [(int(p.argmax()) - 1, node[0], node[1], False) for node, p in zip(nodes, best, strict=True) if not node[2] and p.argmax() and p.max() > 0.5]
     return sorted(found)
@@ -192,7 +255,7 @@ def personal_spans(text: Column, counts: Mapping[str, list[int]]) -> Column:
     def spans(texts: pa.Array) -> pa.Array:
         found = [find_spans(t.as_py() or "", counts) for t in texts]
         fields = [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("base", pa.bool_())]
-        return pa.array([[{"kind": KINDS[k], "start": a, "end": b, "base": base} for k, a, b, base in x] for x in found], pa.list_(pa.struct(fields)))
+        return pa.array([[{"kind": LABELS[k], "start": a, "end": b, "base": base} for k, a, b, base in x] for x in found], pa.list_(pa.struct(fields)))
 
     return spans(text)
 
@@ -205,7 +268,7 @@ def mask_edits(text: str, counts: Mapping[str, list[int]]) -> list[tuple[int, in
         if edits and start < edits[-1][1]:
             edits[-1] = (edits[-1][0], max(end, edits[-1][1]), edits[-1][2])
         else:
-            edits.append((start, end, f"<{KINDS[kind]}>"))
+            edits.append((start, end, f"<{LABELS[kind]}>"))
     return edits
 
 

@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.llm import licenses, neighbours, personal_data
 from quarry.llm.toxicity import ToxicityChain
@@ -75,6 +76,38 @@ def test_repeated_number_takes_the_label_of_its_double(spark):
     assert "010" not in rows[0].m and rows[1].m is None and rows[2].m == "" and rows[3].m == "order 20301 of 7"
 
 
+def test_secrets_and_their_repeats(spark):
+    # Made-up secrets, in a corpus where most long strings are harmless checksums.
+    secret, checksum = "Zx81kQ0pLm44TtVw9sRb27", "0123456789abcdef0123456789abcdef01234567"
+    texts = [f"api_key: '{secret}' then {'plain words ' * 300}{secret}.", *[f"checksum {i}{checksum}" for i in range(50)]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    counts = personal_data.learn_potentials(docs)
+    rows = docs.select("text", personal_data.personal_spans(docs.text, counts).alias("s")).orderBy("id").collect()
+    assert [(x.kind, x.base, rows[0].text[x.start : x.end]) for x in rows[0].s] == [("secret", False, secret)] * 2
+    assert not any(r.s for r in rows[1:])
+    assert personal_data.learn_potentials(docs.limit(0)) == {}
+    assert [x[0] for x in personal_data.find_spans(texts[0], {})] == [4, 4]
+
+
+def test_damaged_personal_data_is_found_again(spark, data_dir):
+    """The field learns from one half of the texts. In the other half, all that
+    patterns go by is removed: country codes, the dots of hosts, names of secrets."""
+    docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").where("text is not null")
+    counts = personal_data.learn_potentials(docs.where("doc_id % 2 = 0"))
+    text = F.regexp_replace("text", r"\+1 (?=\()", "")
+    text = F.regexp_replace(F.regexp_replace(text, r"(@mail\d)\.example\.com", "$1"), '(?i)token = (?=")', "")
+    held_out = docs.where("doc_id % 2 = 1").select(text.alias("text"))
+    damaged = {"phone": r"\(\d{3}\) 555-\d{4}", "email": r"[\w.]*@mail\d(?!\.)", "secret": r'(?<=")[0-9a-fA-F]{40}(?=")'}
+    there = found = false_alarms = 0
+    for row in held_out.select("text", personal_data.personal_spans(F.col("text"), counts).alias("spans")).toLocalIterator():
+        own = [s for s in row.spans if not s.base]
+        places = [(kind, *m.span()) for kind, pattern in damaged.items() for m in re.finditer(pattern, row.text)]
+        there += len(places)
+        found += sum(any(s.kind == kind and s.start < b and a < s.end for s in own) for kind, a, b in places)
+        false_alarms += sum(not any(s.kind == kind and s.start < b and a < s.end for kind, a, b in places) for s in own)
+    assert there > 100 and found >= 0.95 * there and false_alarms <= 0.02 * there
+
+
 def test_belief_propagation_is_exact_on_a_chain():
     rng = np.random.default_rng(2)
     own, pair = rng.random((3, 5)), rng.random((2, 5, 5)) + 0.1
