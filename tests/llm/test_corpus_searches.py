@@ -49,6 +49,31 @@ def test_neighbours_recall_and_ties(spark):
     assert len(hits) == 75 and np.mean(hits) >= 0.9
 
 
+def test_short_and_altered_notices(spark):
+    cases = [
+        ("# MIT License", ["mit"], 1),
+        ("Permission is given, free of charge, to any person obtaining a copy", ["mit"], None),
+        ("free of charge to any visitor; a person obtaining a copy pays", [], 0),
+        ("GNU Lesser General Public License, version 2.1", ["gpl", "lgpl-2.1"], 1),
+        ("SPDX-License-Identifier: AGPL-3.0-only", ["agpl-3.0"], 1),
+        ("under the GNU General Public License as published by the Free Software Foundation, either version 3 of the License", ["gpl", "gpl-3.0"], 1),
+        ("binary forms and source use", [], 0),
+        ("license MIT", [], 0),
+        ("source and binary forms " * 2000 + "All rights reserved", ["reserved"], 1),
+        ("in source and binary forms", [], 0),
+        ("use in source and binary forms", ["bsd"], None),
+        (None, [], 0),
+    ]
+    # further columns share their names with those that the scan makes
+    docs = spark.createDataFrame([(i, text, 7, "x") for i, (text, _, _) in enumerate(cases)] * 2, "doc_id int, text string, n_words int, w string")
+    rows = licenses.license_scan(docs).collect()
+    assert len(rows) == 2 * len(cases)
+    for row in rows:
+        text, labels, score = cases[row.doc_id]
+        assert row.labels == labels, text
+        assert row.score == score if score is not None else 0 < row.score < 1, text
+
+
 def test_pattern_spans_match_the_plain_patterns():
     pieces = ["a.b@c-d.example.org", "x@y", "@", "10.20.30.40", "1.2.3.4.5", "300.1.1.1", "4111 1111 1111 1111", "4111-1111-1111-1112",
               "+1 (555) 010-0199", "+12", "555 010 0199", "word", "é", "7", ".", "+", "-", " "]
