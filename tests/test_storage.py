@@ -194,3 +194,21 @@ def test_codecs_change_the_files_and_nothing_else(spark, flights, folder):
     assert all(size[fmt, "snappy"] < size[fmt, "uncompressed"] for fmt in files.FORMATS)
     timings = spark.read.parquet(f"{folder}/codecs/results")
     assert timings.count() == 8 * 3 * 2 and timings.where("seconds <= 0").count() == 0
+
+
+def test_missing_and_empty_values_are_told_apart(spark):
+    def pair(*rows):
+        return spark.createDataFrame(rows, "a string, b string")
+
+    assert not storage.same_rows(pair((None, "x")), pair(("x", None))).first().same
+    assert not storage.same_rows(pair(("", "x")), pair((None, "x"))).first().same
+    assert not storage.same_rows(pair(), pair((None, None))).first().same
+    assert storage.same_rows(pair(), pair()).first().same
+
+
+def test_copies_are_compared_without_grouping_their_rows(spark, folder, monkeypatch):
+    df = spark.range(5).select("id", F.col("id").cast("string").alias("text"))
+    keys, plain = [], type(df).groupBy
+    monkeypatch.setattr(type(df), "groupBy", lambda self, *columns: keys.append(str(columns)) or plain(self, *columns))
+    assert storage.same_rows(df, df).first().same
+    assert keys and not any("text" in k for k in keys)
