@@ -210,5 +210,6 @@ def test_copies_are_compared_without_grouping_their_rows(spark, folder, monkeypa
     df = spark.range(5).select("id", F.col("id").cast("string").alias("text"))
     keys, plain = [], type(df).groupBy
     monkeypatch.setattr(type(df), "groupBy", lambda self, *columns: keys.append(str(columns)) or plain(self, *columns))
+    assert all(r.lossless for r in storage.convert_table_format(spark, df, folder).collect())
     assert storage.same_rows(df, df).first().same
     assert keys and not any("text" in k for k in keys)
