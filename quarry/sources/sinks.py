@@ -25,6 +25,10 @@ DEFAULT_CODECS = {"csv": "uncompressed", "json": "uncompressed", "parquet": "sna
 
 WRITE_MODE = "errorifexists"
 
+# Buckets are dealt to shuffle partitions by hash. With as many partitions as buckets,
+# some would get four or five of them; with four times as many, seldom more than two.
+PARTITIONS_PER_BUCKET = 4
+
 
 def write_csv(df: DataFrame, path: str, mode: str = WRITE_MODE, compression: str = "uncompressed") -> None:
     """CSV with a header; round-trips with ``read_csv``."""
@@ -78,7 +82,7 @@ def write_partitioned(
     df: DataFrame,
     path: str,
     by: Sequence[str] = ("Year", "Month"),
-    rows_per_file: int = 5_000_000,
+    rows_per_file: int = 1_000_000,
     mode: str = WRITE_MODE,
 ) -> None:
     """One folder per value of ``by``, with files of about ``rows_per_file`` rows.
@@ -92,6 +96,10 @@ def write_partitioned(
     per task, and a folder holding a third of the table is written by many
     tasks, not one. The hash is deterministic, so a retried task writes the
     same rows. The per-folder counts are one row per folder.
+
+    A task sorts its rows by folder before it writes them, so its memory grows
+    with the rows it gets. There are more shuffle partitions than buckets, so that
+    few tasks get more than one bucket; those that get none write nothing.
     """
     keys = [F.col(f"`{c}`") for c in by]
     sizes = df.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).alias("__buckets"))
@@ -105,10 +113,10 @@ def write_partitioned(
     bucketed = df.join(sizes, match, "left").withColumn(
         "__bucket", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.col("__buckets"))
     )
-    # One shuffle partition per bucket; an explicit count is kept as is by
-    # adaptive execution, which would otherwise merge a hot folder's buckets.
+    # An explicit count is kept as is by adaptive execution, which would
+    # otherwise merge a hot folder's buckets.
     total = sizes.agg(F.sum("__buckets")).first()[0] or 1
-    clustered = bucketed.repartition(int(total), *keys, F.col("__bucket")).select(
+    clustered = bucketed.repartition(int(total) * PARTITIONS_PER_BUCKET, *keys, F.col("__bucket")).select(
         *[F.col(f"`{c}`") for c in df.columns]
     )
     clustered.write.mode(mode).partitionBy(*by).parquet(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -213,3 +214,9 @@ def test_copies_are_compared_without_grouping_their_rows(spark, folder, monkeypa
     assert all(r.lossless for r in storage.convert_table_format(spark, df, folder).collect())
     assert storage.same_rows(df, df).first().same
     assert keys and not any("text" in k for k in keys)
+
+
+def test_a_task_writes_few_folders(spark, folder):
+    sinks.write_partitioned(spark.range(100).select((F.col("id") % 100).alias("k"), "id"), folder, ("k",))
+    tasks = Counter(name.split("-")[1] for _, _, names in os.walk(folder) for name in names if name.startswith("part-"))
+    assert sum(tasks.values()) == 100 and max(tasks.values()) <= 3
