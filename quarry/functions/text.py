@@ -24,11 +24,14 @@ WHITESPACE_CHARS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
 WS = "[" + WHITESPACE_CHARS + "]"
-NON_WS = "[^" + WHITESPACE_CHARS + "]"
+# Printable ASCII is named first: Java tests a character against one range after
+# another, and nearly all characters of a log then need a single test.
+NON_WS = "[!-~[^" + WHITESPACE_CHARS + "]]"
 
 # Line boundaries of Python's str.splitlines(): CR LF as one boundary, then
-# LF, CR, VT, FF, U+001C..U+001E, NEL, LINE and PARAGRAPH SEPARATOR.
-LINE_BREAK = r"(?:\r\n|[\n\r\x0B\f\x1C-\x1E\x{85}\x{2028}\x{2029}])"
+# LF, CR, VT, FF, U+001C..U+001E, NEL, LINE and PARAGRAPH SEPARATOR. Printable
+# ASCII is ruled out by the first test.
+LINE_BREAK = r"[[^ -~]&&[\n\r\x0B\f\x1C-\x1E\x{85}\x{2028}\x{2029}]](?:(?<=\r)\n)?"
 
 
 @lru_cache(maxsize=1)
@@ -47,9 +50,9 @@ def _decimal_digit_zeros() -> tuple[int, ...]:
 
 @lru_cache(maxsize=1)
 def decimal_digit_class() -> str:
-    """A Java regex class matching any decimal digit of any script."""
+    """A Java regex class matching any decimal digit of any script, ASCII ones first."""
     ranges = "".join(f"\\x{{{z:X}}}-\\x{{{z + 9:X}}}" for z in _decimal_digit_zeros())
-    return "[" + ranges + "]"
+    return "[0-9[" + ranges + "]]"
 
 
 @lru_cache(maxsize=1)

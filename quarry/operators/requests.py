@@ -39,8 +39,12 @@ def utc_date(time: Column) -> Column:
 
 
 def shipped_once(lines: DataFrame) -> DataFrame:
-    """``file_name, line_no, line`` with each line once, however often it was shipped."""
-    return lines.groupBy("file_name", "line_no").agg(F.min("line").alias("line"))
+    """``file_name, line_no, line`` with each line once, however often it was shipped.
+
+    Spark sorts the lines by their keys for this. The number comes first, since it
+    is compared faster than names that begin alike.
+    """
+    return lines.groupBy("line_no", "file_name").agg(F.min("line").alias("line")).select("file_name", "line_no", "line")
 
 
 def labelled_requests(lines: DataFrame, lookup: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

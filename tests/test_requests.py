@@ -18,7 +18,7 @@ from quarry.operators import requests
 from quarry.plans import traffic_jobs, traffic_sql
 from quarry.sources.workspace import fresh_folder
 
-from compare import assert_same, duck_over
+from compare import assert_same, duck_over, plan_of
 
 START = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
@@ -123,3 +123,9 @@ def test_a_delivery_leaves_other_dates_alone(spark, lookup):
     assert [(d.rsplit("-")[0]) for d in traffic._published()] == ["00000000", "00000001"]
     counts = traffic._read("counts", traffic._COUNTS, traffic._published()).orderBy("delivery", "date").collect()
     assert [(r.delivery[:8], r.date.day, r.requests) for r in counts] == [("00000000", 2, 1), ("00000000", 3, 1), ("00000001", 3, 2)]
+
+
+def test_lines_are_sorted_by_number_before_name(spark):
+    once = requests.shipped_once(_log(spark, [("a", 1, "x"), ("a", 1, "x"), ("b", 1, "y")]))
+    assert sorted(map(tuple, once.collect())) == [("a", 1, "x"), ("b", 1, "y")]
+    assert "Keys [2]: [line_no" in plan_of(once)
