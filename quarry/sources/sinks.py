@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.sources.files import CSV_OPTIONS, FORMATS, JSON_OPTIONS
@@ -25,10 +25,6 @@ DEFAULT_CODECS = {"csv": "uncompressed", "json": "uncompressed", "parquet": "sna
 
 WRITE_MODE = "errorifexists"
 
-# Buckets are dealt to shuffle partitions by hash. With as many partitions as buckets,
-# some would get four or five of them; with four times as many, seldom more than two.
-PARTITIONS_PER_BUCKET = 4
-
 
 def write_csv(df: DataFrame, path: str, mode: str = WRITE_MODE, compression: str = "uncompressed") -> None:
     """CSV with a header; round-trips with ``read_csv``."""
@@ -91,34 +87,34 @@ def write_partitioned(
     then known, so they join by broadcast and the table's rows are shuffled once,
     whatever the table's size. A folder with
     ``n`` rows is then split into ``ceil(n / rows_per_file)`` buckets by a
-    hash of the whole row, and the shuffle clusters rows by folder and
-    bucket. Each folder therefore gets a few full files instead of one file
-    per task, and a folder holding a third of the table is written by many
-    tasks, not one. The hash is deterministic, so a retried task writes the
-    same rows. The per-folder counts are one row per folder.
+    hash of the whole row. The buckets of all folders are numbered, and each goes
+    to the shuffle partition of its number. Each folder therefore gets a few full
+    files instead of one file per task, and a folder holding a third of the table
+    is written by many tasks, not one. The hash is deterministic, so a retried task
+    writes the same rows. The per-folder counts are one row per folder; only they
+    are numbered in one task.
 
     A task sorts its rows by folder before it writes them, so its memory grows
-    with the rows it gets. There are more shuffle partitions than buckets, so that
-    few tasks get more than one bucket; those that get none write nothing.
+    with the rows it gets: those of one bucket, whatever the table's size.
     """
     keys = [F.col(f"`{c}`") for c in by]
+    so_far = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sizes = df.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).alias("__buckets"))
     counts = fresh_folder(df.sparkSession, "folder-sizes")
-    sizes.select(*[F.col(f"`{c}`").alias(f"__k_{i}") for i, c in enumerate(by)], "__buckets").write.parquet(counts)
+    sizes.select(
+        *[F.col(f"`{c}`").alias(f"__k_{i}") for i, c in enumerate(by)],
+        "__buckets",
+        (F.sum("__buckets").over(so_far) - F.col("__buckets")).alias("__first"),
+    ).write.parquet(counts)
     sizes = df.sparkSession.read.parquet(counts)
     match = None
     for i, c in enumerate(by):
         cond = df[c].eqNullSafe(sizes[f"__k_{i}"])
         match = cond if match is None else match & cond
-    bucketed = df.join(sizes, match, "left").withColumn(
-        "__bucket", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.col("__buckets"))
-    )
-    # An explicit count is kept as is by adaptive execution, which would
-    # otherwise merge a hot folder's buckets.
+    bucket = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.col("__buckets"))
+    bucketed = df.join(sizes, match, "left").withColumn("__bucket", (F.col("__first") + bucket).cast("int"))
     total = sizes.agg(F.sum("__buckets")).first()[0] or 1
-    clustered = bucketed.repartition(int(total) * PARTITIONS_PER_BUCKET, *keys, F.col("__bucket")).select(
-        *[F.col(f"`{c}`") for c in df.columns]
-    )
+    clustered = bucketed.repartitionById(int(total), "__bucket").select(*[F.col(f"`{c}`") for c in df.columns])
     clustered.write.mode(mode).partitionBy(*by).parquet(path)
 
 

@@ -220,3 +220,11 @@ def test_a_task_writes_few_folders(spark, folder):
     sinks.write_partitioned(spark.range(100).select((F.col("id") % 100).alias("k"), "id"), folder, ("k",))
     tasks = Counter(name.split("-")[1] for _, _, names in os.walk(folder) for name in names if name.startswith("part-"))
     assert sum(tasks.values()) == 100 and max(tasks.values()) <= 3
+
+
+def test_a_task_writes_one_file_of_bounded_size(spark, folder):
+    months = spark.range(12000).select((F.col("id") % 12).alias("k"), "id")
+    sinks.write_partitioned(months, folder, ("k",), rows_per_file=400)
+    tasks = Counter(name.split("-")[1] for _, _, names in os.walk(folder) for name in names if name.startswith("part-"))
+    assert len(tasks) == 36 and set(tasks.values()) == {1}
+    assert storage.same_rows(spark.read.parquet(folder).select(F.col("k").cast("long"), "id"), months).first().same
