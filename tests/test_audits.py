@@ -67,12 +67,12 @@ def test_partitioned_writes_shuffle_the_rows_once(spark, scratch):
     table.write.parquet(f"{path}/source")
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")  # far below the table's size
-    plain = type(table).repartition
+    plain = type(table).repartitionById
     try:
-        type(table).repartition = lambda df, *a: events.append(df) or plain(df, *a)
+        type(table).repartitionById = lambda df, *a: events.append(df) or plain(df, *a)
         write_partitioned(spark.read.parquet(f"{path}/source"), f"{path}/table", ("k",))
     finally:
-        type(table).repartition = plain
+        type(table).repartitionById = plain
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     plan = plan_of(events[0])
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
